@@ -363,7 +363,7 @@ class RetailCatalog:
         "store_sales", "catalog_sales", "web_sales", "store_returns", "catalog_returns",
         "web_returns", "inventory", "date_dim", "item", "customer", "customer_address",
         "customer_demographics", "store", "warehouse", "promotion", "call_center",
-        "catalog_page", "web_site", "web_page",
+        "catalog_page", "web_site", "web_page", "region",
     )
 
     def __init__(self, spark: SparkSession, data_dir: str):
