@@ -167,12 +167,14 @@ def check_run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # The run fact
 # ---------------------------------------------------------------------------
 
-RUN_ORDER = [F.col("arrived_at").asc(), F.col("result_file").asc(), F.col("data").asc_nulls_first()]
+def run_order() -> list[Column]:
+    """Run ids follow arrival, then result file (then the document, for full ties)."""
+    return [F.col("arrived_at").asc(), F.col("result_file").asc(), F.col("data").asc_nulls_first()]
 
 
 def number_runs(accepted: DataFrame, start: int | Column = 1) -> DataFrame:
     """Accepted rows numbered by arrival, then result file, as ``run_id``."""
-    return assign_ids(accepted.select(*RUN_COLUMNS), RUN_ORDER, "run_id", start).select(
+    return assign_ids(accepted.select(*RUN_COLUMNS), run_order(), "run_id", start).select(
         "run_id", *RUN_COLUMNS
     )
 
