@@ -23,6 +23,7 @@ CASES = [
     ("config_sections.sql", experiments.parse_config_sections),
     ("statement_timings.sql", timings.statements),
     ("late_result_files.sql", runs.late_result_files),
+    ("run_fact.sql", runs.accepted_runs),
 ]
 
 
