@@ -361,14 +361,47 @@ def carry_forward(df: DataFrame, cols: list[str], by: str, order: list[Column],
     return df.withColumns({c: F.last(present(c), ignorenulls=True).over(w) for c in cols})
 
 
+def carry_forward_bucketed(df: DataFrame, cols: list[str], by: str, ordinal: str, order_keys: list[str],
+                           bucket_size: int = 1000) -> DataFrame:
+    """``carry_forward`` that stays spread out when one key holds most rows.
+
+    Rows are cut into buckets of ``bucket_size`` consecutive ordinals.  Nulls
+    are filled within each (key, bucket) by a window; a bucket's carry-in is
+    the last non-null value of earlier buckets, found by a window over the
+    per-bucket last values, whose number the ordinal range bounds.  Rows are
+    ordered by ``order_keys`` ascending, nulls first; the first key must be
+    ``ordinal``.
+    """
+    order = [F.col(k).asc_nulls_first() for k in order_keys]
+    b = F.coalesce(F.floor(F.col(ordinal) / bucket_size).cast("long"), F.lit(-1).cast("long"))
+    rows = df.withColumn("_bkt", b).withColumn("_ord", F.struct(*[F.col(k) for k in order_keys]))
+    filled = rows.withColumns({
+        c: F.last(F.col(c), ignorenulls=True).over(
+            Window.partitionBy(by, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        for c in cols
+    })
+    last_in_bucket = rows.groupBy(F.col(by).alias("_k"), F.col("_bkt").alias("_kb")).agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_ord"))).alias("_l_" + c) for c in cols
+    ])
+    earlier = Window.partitionBy("_k").orderBy("_kb").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_bucket.select("_k", "_kb", *[
+        F.last(F.col("_l_" + c), ignorenulls=True).over(earlier).alias("_c_" + c) for c in cols
+    ])
+    out = filled.join(carry, (F.col(by) == F.col("_k")) & (F.col("_bkt") == F.col("_kb")), "left")
+    return out.withColumns({c: F.coalesce(F.col(c), F.col("_c_" + c)) for c in cols}).drop(
+        "_k", "_kb", "_bkt", "_ord", *["_c_" + c for c in cols])
+
+
 def carry_forward_agenda(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settings a sweep item leaves unset, filled from the host's previous items."""
+    """Settings a sweep item leaves unset, filled from the host's previous items.
+
+    Items are ordered by ordinal, then arrival; the fill is bucketed by
+    ordinal so a host with most of the submissions is still spread over tasks.
+    """
     subs = read_table(spark, data_dir, "run_submissions").dropDuplicates()
     src = [s.source for s in SETTINGS]
     rows = subs.withColumn("ordinal", sweep_ordinal(F.col("result_file")))
-    order = [F.col("ordinal").asc_nulls_first(), F.col("arrived_at"), F.col("result_file"),
-             F.col("data").asc_nulls_first()]
-    filled = carry_forward(rows, src, "host", order)
+    filled = carry_forward_bucketed(rows, src, "host", "ordinal", ["ordinal", "arrived_at", "result_file", "data"])
     return filled.select(
         "result_file", "arrived_at", "host", "ordinal",
         *[F.col(s.source).alias(s.column) for s in SETTINGS],

@@ -238,3 +238,18 @@ def test_stream_restart_adds_nothing(spark, scratch, sf001):
     want = batch.select(*stored.columns)
     assert stored.count() == want.count()
     assert stored.exceptAll(want).count() == 0
+
+
+def test_bucketed_carry_forward_matches_window(spark, sf001):
+    from benchlake.sources.tables import read_table
+
+    subs = read_table(spark, sf001, "run_submissions").dropDuplicates()
+    rows = subs.withColumn("ordinal", runs.sweep_ordinal(F.col("result_file")))
+    cols = ["disk_kernel_queue_depth", "disk_kernel_bfq_low_latency", "disk_kernel_io_scheduler"]
+    order = [F.col("ordinal").asc_nulls_first(), F.col("arrived_at"), F.col("result_file"),
+             F.col("data").asc_nulls_first()]
+    keep = ["result_file", "arrived_at", "data", *cols]
+    plain = runs.carry_forward(rows, cols, "host", order).select(*keep)
+    bucketed = runs.carry_forward_bucketed(rows, cols, "host", "ordinal",
+                                           ["ordinal", "arrived_at", "result_file", "data"], bucket_size=7).select(*keep)
+    assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
