@@ -3,7 +3,7 @@
 Loading replaces the warehouse: every table is rewritten (never appended),
 and a table with no shard is still created, empty, with its declared schema.
 Validation counts null keys, repeated keys and orphaned foreign keys with
-anti joins and aggregates.  The layout step replaces the source's secondary
+anti joins and aggregates.  The layout step takes the place of secondary
 indexes with range-partitioned, sorted Parquet files and bloom filters, so
 date and key filters skip files and row groups.
 """
