@@ -112,7 +112,8 @@ def judge(measured: DataFrame, group_limits: DataFrame) -> DataFrame:
     return (
         measured.join(found, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
         .withColumn("base_failed", _base_failed())
-        .withColumn("kept", ~F.col("base_failed") & ~F.array_contains(F.array(*above), True))
+        # One test, not a conjunction: Spark would move its first half below the join and measure again there.
+        .withColumn("kept", ~F.array_contains(F.array("base_failed", *above), True))
         .drop(*found.columns)
     )
 

@@ -23,8 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def usual_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or are far from usual for their language and source."""
-    slim = docs.select("text", "lang", "source")
-    limits = stored(quality.limits(quality.sketches(quality.measures(slim).drop("text"))), "limits")
+    measured = stored(quality.measures(docs.select("text", "lang", "source")).drop("text"), "measures")
+    limits = stored(quality.limits(quality.sketches(measured)), "limits")
     whole = docs.select(F.struct(*docs.columns).alias("doc"), "text", "lang", "source")
     return quality.judge(quality.measures(whole), limits).where("kept").select("doc.*")
 
