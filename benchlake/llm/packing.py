@@ -9,13 +9,15 @@ anew and packed again, as long as that saves rows.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,39 +26,42 @@ from benchlake.llm.storage import read, stored
 from benchlake.llm.token_counts import model_file
 
 #: How byte-level BPE splits a text before it merges.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces that a partition packs, on average.
 PARTITION = 4096
 ROUNDS = 4
 
 
-class ByteTokenizer(dict):
-    """Word -> its token ids as little-endian 32-bit integers."""
+def byte_letters() -> dict[str, int]:
+    """The letters that byte-level BPE files write for bytes: printable ones as they are, others from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+class ByteTokenizer:
+    """Token ids of a byte-level BPE file, as little-endian 32-bit integers.
+
+    The file's merges run in the faster of two libraries; texts that hold a
+    special token's string go through the file's own.
+    """
 
     def __init__(self, content: bytes):
-        super().__init__()
         self.library = Tokenizer.from_str(content.decode())
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of whole texts, as the library gives them without added special tokens."""
-        whole = [i for i, t in enumerate(texts) if any(s in t for s in self.special)]
-        words = [[] if i in set(whole) else WORDS.findall(t) for i, t in enumerate(texts)]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({w for ws in words for w in ws if w not in self})
-        for i in range(0, len(new), 50_000):
-            block = new[i:i + 50_000]
-            for word, found in zip(block, self.library.encode_batch_fast(block, add_special_tokens=False), strict=True):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        out = [b"".join(map(self.__getitem__, ws)) for ws in words]
-        for i in whole:
-            out[i] = np.array(self.library.encode(texts[i], add_special_tokens=False).ids, "<u4").tobytes()
-        return out
+        special = {t.content for t in self.library.get_added_tokens_decoder().values()}
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        letters, model = byte_letters(), json.loads(content)["model"]
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids must rise in the order of the merges")
+        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
+        self.merges = tiktoken.Encoding("file", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> bytes:
+        """A whole text as the file's library encodes it, without added special tokens."""
+        if self.special.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
 
 
 @lru_cache(2)
@@ -80,8 +85,8 @@ def token_pieces(docs: DataFrame, model: bytes, end_id: int, capacity: int) -> D
             for at in range(0, len(whole), 500):
                 batch = whole.slice(at, 500)
                 rows = []
-                for i, ids in enumerate(encoder.encode(batch["text"].to_pylist())):
-                    ids += end
+                for i, text in enumerate(batch["text"]):
+                    ids = encoder.encode(text.as_py()) + end
                     rows += [(i, n, start, size, zlib.crc32(ids[4 * start:4 * (start + size)]))
                              for n, (start, size) in enumerate(cut(len(ids) // 4, capacity))]
                 row, piece, start, size, crc = (pa.array(c, pa.int64()) for c in zip(*rows))
