@@ -23,8 +23,17 @@ def parsed(data: Column | str = "data") -> Column:
 
 
 def valid_document(data: Column | str = "data") -> Column:
+    """Whether the text is one JSON value, with nothing after it.
+
+    The text must be valid both as the only item of an array and as the value of
+    a member: a list of values passes the first alone, a value with further
+    members the second alone.  Repeated member names are valid,
+    and only a single string has a largest size (20 million characters).
+    """
     c = F.col(data) if isinstance(data, str) else data
-    return c.isNotNull() & (F.trim(c) != "") & parsed(c).isNotNull()
+    listed = F.get_json_object(F.concat(F.lit("["), c, F.lit("]")), "$")
+    member = F.get_json_object(F.concat(F.lit('{"d":'), c, F.lit("}")), "$")
+    return c.isNotNull() & (F.trim(c) != "") & listed.isNotNull() & member.isNotNull()
 
 
 def get(v: Column, path: str, type_: str) -> Column:

@@ -18,7 +18,7 @@ from benchlake.functions import docs
 from benchlake.functions.settings import KERNEL_COLUMNS, OPTIONS, SCHEDULER
 from benchlake.operators.joins import broadcast_if_small
 from benchlake.plans.experiments import plan_valid_grid
-from benchlake.plans.runs import accepted_runs
+from benchlake.plans.runs import accepted_rows, accepted_runs
 from benchlake.sources.tables import Tables, read_table
 
 GROUP = ["vm_id", "disk_id", "workload_id", "workload_size"]
@@ -94,7 +94,7 @@ def setting_effects_of(runs: DataFrame) -> DataFrame:
 
 def setting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each setting's values relate to achieved IOPS, per machine, disk and workload."""
-    return setting_effects_of(accepted_runs(spark, data_dir))
+    return setting_effects_of(accepted_rows(spark, data_dir))
 
 
 def best_settings_of(runs: DataFrame, k: int = 3) -> DataFrame:
@@ -212,7 +212,7 @@ def latency_percentiles(runs: DataFrame, by: list[str] = GROUP, ps=PERCENTILES)
 
 def run_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact latency percentiles per machine, disk, workload and direction."""
-    return latency_percentiles(accepted_runs(spark, data_dir))
+    return latency_percentiles(accepted_rows(spark, data_dir))
 
 
 def approx_latency(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -272,7 +272,7 @@ def covered_combinations(runs: DataFrame, planned: DataFrame, axes: DataFrame) -
 
 
 def _coverage_inputs(spark: SparkSession, data_dir: str):
-    runs = accepted_runs(spark, data_dir)
+    runs = accepted_rows(spark, data_dir)
     planned = plan_valid_grid(spark, data_dir)
     axes = read_table(spark, data_dir, "grid_axes")
     return runs, planned, axes

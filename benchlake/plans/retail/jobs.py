@@ -8,216 +8,54 @@ parameters.  To query a written warehouse instead, call the query in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from benchlake.plans.retail import queries as Q
 from benchlake.plans.retail.derive import RetailCatalog
 
 
-def web_catalog_week_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Web plus catalog sales by week and weekday as ratios to 53 weeks later."""
-    return Q.q02(RetailCatalog(spark, data_dir))
-
-
-def channel_sales_returns_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales, returns and profit per channel and outlet over 14 days, rolled up."""
-    return Q.q05(RetailCatalog(spark, data_dir))
-
-
-def multichannel_customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store customers who also bought on the web or by catalog, by demographics."""
-    return Q.q10(RetailCatalog(spark, data_dir))
-
-
-def web_item_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Web revenue per item with its share of the class, first 100."""
-    return Q.q12(RetailCatalog(spark, data_dir))
-
-
-def cross_channel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Above-average cross-channel brand/class/category sales, rolled up by channel."""
-    return Q.q14a(RetailCatalog(spark, data_dir))
-
-
-def cross_channel_week_vs_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store sales of cross-channel items in one week against a year earlier."""
-    return Q.q14b(RetailCatalog(spark, data_dir))
-
-
-def catalog_multi_warehouse_unreturned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog orders from several warehouses never returned, over 60 days."""
-    return Q.q16(RetailCatalog(spark, data_dir))
-
-
-def catalog_item_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog revenue per item with its share of the class, first 100."""
-    return Q.q20(RetailCatalog(spark, data_dir))
-
-
-def inventory_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory 30 days either side of a date, pairs that changed by at most half."""
-    return Q.q21(RetailCatalog(spark, data_dir))
-
-
-def best_customer_frequent_items_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog and web sales of frequent store items to the best customers."""
-    return Q.q23a(RetailCatalog(spark, data_dir))
-
-
-def best_customer_frequent_items_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sales per best customer name."""
-    return Q.q23b(RetailCatalog(spark, data_dir))
-
-
-def store_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store list price statistics in six quantity bands, side by side."""
-    return Q.q28(RetailCatalog(spark, data_dir))
-
-
-def high_web_returners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers whose web returns exceed 1.2 times their state's average."""
-    return Q.q30(RetailCatalog(spark, data_dir))
-
-
-def catalog_excess_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog discounts above 1.3 times the item's 90-day average."""
-    return Q.q32(RetailCatalog(spark, data_dir))
-
-
-def store_margin_rollup_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store gross margin over category and class, ranked within the parent."""
-    return Q.q36(RetailCatalog(spark, data_dir))
-
-
-def catalog_items_in_stock_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items in a price band with moderate stock that sold by catalog."""
-    return Q.q37(RetailCatalog(spark, data_dir))
-
-
-def inventory_volatile_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warehouse items with volatile stock in two consecutive months."""
-    return Q.q39(RetailCatalog(spark, data_dir))
-
-
-def catalog_sales_net_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog sales net of refunds per warehouse state and item."""
-    return Q.q40(RetailCatalog(spark, data_dir))
-
-
-def store_monthly_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store brand months far from their yearly average."""
-    return Q.q47(RetailCatalog(spark, data_dir))
-
-
-def store_quantity_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store quantity in demographic/price and address/profit bands."""
-    return Q.q48(RetailCatalog(spark, data_dir))
-
-
-def top_return_ratio_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top ten items by return ratios per channel."""
-    return Q.q49(RetailCatalog(spark, data_dir))
-
-
-def web_overtakes_store_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Item days on which cumulative web sales exceed store sales."""
-    return Q.q51(RetailCatalog(spark, data_dir))
-
-
-def store_profit_state_county_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store profit over state and county, ranked within the parent."""
-    return Q.q70(RetailCatalog(spark, data_dir))
-
-
-def catalog_orders_exceeding_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog lines ordered beyond the week's stock."""
-    return Q.q72(RetailCatalog(spark, data_dir))
-
-
-def channel_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel profit over 30 days from six aggregates, rolled up."""
-    return Q.q77(RetailCatalog(spark, data_dir))
-
-
-def promoted_channel_profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Channel profit for promoted items over 30 days, rolled up."""
-    return Q.q80(RetailCatalog(spark, data_dir))
-
-
-def store_items_in_stock_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items in a price band with moderate stock that sold in stores."""
-    return Q.q82(RetailCatalog(spark, data_dir))
-
-
-def web_net_paid_rollup_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Web net paid over category and class, ranked within the parent."""
-    return Q.q86(RetailCatalog(spark, data_dir))
-
-
-def store_only_customer_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer-days with store purchases only."""
-    return Q.q87(RetailCatalog(spark, data_dir))
-
-
-def web_excess_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Web discounts above 1.3 times the item's 90-day average."""
-    return Q.q92(RetailCatalog(spark, data_dir))
-
-
-def web_multi_warehouse_unreturned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Web orders from several warehouses never returned, over 60 days."""
-    return Q.q94(RetailCatalog(spark, data_dir))
-
-
-def web_multi_warehouse_returned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Web orders from several warehouses that were returned, over 60 days."""
-    return Q.q95(RetailCatalog(spark, data_dir))
-
-
-def store_catalog_customer_item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer-item pairs bought in stores, by catalog, or both."""
-    return Q.q97(RetailCatalog(spark, data_dir))
-
-
-def store_item_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store revenue per item over 30 days with its share of the class."""
-    return Q.q98(RetailCatalog(spark, data_dir))
-
-
-#: Job of each query of the set, by query name, in suite order.
-SUITE = {
-    "q02": web_catalog_week_ratio,
-    "q05": channel_sales_returns_rollup,
-    "q10": multichannel_customer_demographics,
-    "q12": web_item_revenue_share,
-    "q14a": cross_channel_rollup,
-    "q14b": cross_channel_week_vs_last_year,
-    "q16": catalog_multi_warehouse_unreturned,
-    "q20": catalog_item_revenue_share,
-    "q21": inventory_before_after,
-    "q23a": best_customer_frequent_items_total,
-    "q23b": best_customer_frequent_items_by_customer,
-    "q28": store_price_bands,
-    "q30": high_web_returners,
-    "q32": catalog_excess_discount,
-    "q36": store_margin_rollup_rank,
-    "q37": catalog_items_in_stock_band,
-    "q39": inventory_volatile_months,
-    "q40": catalog_sales_net_refunds,
-    "q47": store_monthly_deviation,
-    "q48": store_quantity_bands,
-    "q49": top_return_ratio_items,
-    "q51": web_overtakes_store_cumulative,
-    "q70": store_profit_state_county_rollup,
-    "q72": catalog_orders_exceeding_stock,
-    "q77": channel_profit_rollup,
-    "q80": promoted_channel_profit_rollup,
-    "q82": store_items_in_stock_band,
-    "q86": web_net_paid_rollup_rank,
-    "q87": store_only_customer_days,
-    "q92": web_excess_discount,
-    "q94": web_multi_warehouse_unreturned,
-    "q95": web_multi_warehouse_returned,
-    "q97": store_catalog_customer_item_overlap,
-    "q98": store_item_revenue_share,
-}
+def job(query: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``query`` with its default parameters, on the warehouse derived from a data folder."""
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return query(RetailCatalog(spark, data_dir))
+
+    run.__doc__ = query.__doc__
+    return run
+
+
+web_catalog_week_ratio = job(Q.q02)
+channel_sales_returns_rollup = job(Q.q05)
+multichannel_customer_demographics = job(Q.q10)
+web_item_revenue_share = job(Q.q12)
+cross_channel_rollup = job(Q.q14a)
+cross_channel_week_vs_last_year = job(Q.q14b)
+catalog_multi_warehouse_unreturned = job(Q.q16)
+catalog_item_revenue_share = job(Q.q20)
+inventory_before_after = job(Q.q21)
+best_customer_frequent_items_total = job(Q.q23a)
+best_customer_frequent_items_by_customer = job(Q.q23b)
+store_price_bands = job(Q.q28)
+high_web_returners = job(Q.q30)
+catalog_excess_discount = job(Q.q32)
+store_margin_rollup_rank = job(Q.q36)
+catalog_items_in_stock_band = job(Q.q37)
+inventory_volatile_months = job(Q.q39)
+catalog_sales_net_refunds = job(Q.q40)
+store_monthly_deviation = job(Q.q47)
+store_quantity_bands = job(Q.q48)
+top_return_ratio_items = job(Q.q49)
+web_overtakes_store_cumulative = job(Q.q51)
+store_profit_state_county_rollup = job(Q.q70)
+catalog_orders_exceeding_stock = job(Q.q72)
+channel_profit_rollup = job(Q.q77)
+promoted_channel_profit_rollup = job(Q.q80)
+store_items_in_stock_band = job(Q.q82)
+web_net_paid_rollup_rank = job(Q.q86)
+store_only_customer_days = job(Q.q87)
+web_excess_discount = job(Q.q92)
+web_multi_warehouse_unreturned = job(Q.q94)
+web_multi_warehouse_returned = job(Q.q95)
+store_catalog_customer_item_overlap = job(Q.q97)
+store_item_revenue_share = job(Q.q98)

@@ -90,7 +90,7 @@ def item_revenue_share(t, ch: Channel, categories=("ECONOMY", "PROMO", "SMALL"),
     )
     class_total = F.sum(F.col("itemrevenue").cast("double")).over(Window.partitionBy("i_class"))
     out = per_item.withColumn(
-        "revenueratio", F.col("itemrevenue").cast("double") * 100 / class_total
+        "revenueratio", F.try_divide(F.col("itemrevenue").cast("double") * 100, class_total)
     ).select(*keys[:4], "i_current_price", "itemrevenue", "revenueratio")
     order = ["i_category", "i_class", "i_item_id", "i_item_desc", "revenueratio"]
     return top(out, order, limit) if limit else out
@@ -390,6 +390,7 @@ def _cross_items(t, year: int) -> tuple[DataFrame, DataFrame]:
             _sold_in(t, ch, years)
             .join(items, F.col(ch.s("item_sk")) == F.col("i_item_sk"))
             .select(*ITEM_KEYS)
+            .distinct()  # few combinations are left before they move
         )
 
     common = keys(STORE).intersect(keys(CATALOG)).intersect(keys(WEB))
@@ -556,8 +557,8 @@ def items_in_stock_band(t, ch: Channel, price: float = 20, start="2000-02-01", d
     dates = _window(t, start, days).select("d_date_sk")
     stocked = t["inventory"].filter(F.col("inv_quantity_on_hand").between(low, high)).join(
         dates, F.col("inv_date_sk") == F.col("d_date_sk"), "left_semi"
-    )
-    sold = t[ch.sales].select(F.col(ch.s("item_sk")).alias("_sold"))
+    ).select("inv_item_sk").distinct()
+    sold = t[ch.sales].select(F.col(ch.s("item_sk")).alias("_sold")).distinct()
     out = (
         t["item"].filter(F.col("i_current_price").between(price, price + 30))
         .join(stocked, F.col("i_item_sk") == F.col("inv_item_sk"), "left_semi")
@@ -1024,9 +1025,38 @@ def q51(t, month_seq: int = 1200) -> DataFrame:
 
 #: Every query of the set, in suite order.
 QUERIES = {
-    "q02": q02, "q05": q05, "q10": q10, "q12": q12, "q14a": q14a, "q14b": q14b, "q16": q16,
-    "q20": q20, "q21": q21, "q23a": q23a, "q23b": q23b, "q28": q28, "q30": q30, "q32": q32,
-    "q36": q36, "q37": q37, "q39": q39, "q40": q40, "q47": q47, "q48": q48, "q49": q49,
-    "q51": q51, "q70": q70, "q72": q72, "q77": q77, "q80": q80, "q82": q82, "q86": q86,
-    "q87": q87, "q92": q92, "q94": q94, "q95": q95, "q97": q97, "q98": q98,
+    "q02_web_catalog_week_ratio": q02,
+    "q05_channel_sales_returns_rollup": q05,
+    "q10_multichannel_customer_demographics": q10,
+    "q12_web_item_revenue_share": q12,
+    "q14a_cross_channel_rollup": q14a,
+    "q14b_cross_channel_week_vs_last_year": q14b,
+    "q16_catalog_multi_warehouse_unreturned": q16,
+    "q20_catalog_item_revenue_share": q20,
+    "q21_inventory_before_after": q21,
+    "q23a_best_customer_frequent_items_total": q23a,
+    "q23b_best_customer_frequent_items_by_customer": q23b,
+    "q28_store_price_bands": q28,
+    "q30_high_web_returners": q30,
+    "q32_catalog_excess_discount": q32,
+    "q36_store_margin_rollup_rank": q36,
+    "q37_catalog_items_in_stock_band": q37,
+    "q39_inventory_volatile_months": q39,
+    "q40_catalog_sales_net_refunds": q40,
+    "q47_store_monthly_deviation": q47,
+    "q48_store_quantity_bands": q48,
+    "q49_top_return_ratio_items": q49,
+    "q51_web_overtakes_store_cumulative": q51,
+    "q70_store_profit_state_county_rollup": q70,
+    "q72_catalog_orders_exceeding_stock": q72,
+    "q77_channel_profit_rollup": q77,
+    "q80_promoted_channel_profit_rollup": q80,
+    "q82_store_items_in_stock_band": q82,
+    "q86_web_net_paid_rollup_rank": q86,
+    "q87_store_only_customer_days": q87,
+    "q92_web_excess_discount": q92,
+    "q94_web_multi_warehouse_unreturned": q94,
+    "q95_web_multi_warehouse_returned": q95,
+    "q97_store_catalog_customer_item_overlap": q97,
+    "q98_store_item_revenue_share": q98,
 }

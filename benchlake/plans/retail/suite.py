@@ -33,7 +33,7 @@ TIMING_SCHEMA = T.StructType([
 def suite_order(names) -> list[str]:
     """Query names in ascending query number, ``a`` before ``b``."""
     def key(n: str):
-        m = re.match(r"q(\d+)(\w*)$", n)
+        m = re.match(r"q(\d+)([a-z]*)(?:_|$)", n)
         return (int(m.group(1)), m.group(2)) if m else (10 ** 6, n)
     return sorted(names, key=key)
 

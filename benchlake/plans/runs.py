@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from benchlake.functions import docs
 from benchlake.functions.settings import (
@@ -172,6 +171,13 @@ def run_order() -> list[Column]:
     return [F.col("arrived_at").asc(), F.col("result_file").asc(), F.col("data").asc_nulls_first()]
 
 
+#: What is kept of a rejected submission: its settings as they came, not as they were read.
+QUARANTINE_COLUMNS = [
+    *[c for c in RUN_COLUMNS if c not in ("disk_id", "vm_id") and not c.startswith("kernel_")],
+    *[s.source for s in SETTINGS], "vm_instance_type", "disk_size_gb", "reasons",
+]
+
+
 def number_runs(accepted: DataFrame, start: int | Column = 1) -> DataFrame:
     """Accepted rows numbered by arrival, then result file, as ``run_id``."""
     return assign_ids(accepted.select(*RUN_COLUMNS), run_order(), "run_id", start).select(
@@ -179,16 +185,30 @@ def number_runs(accepted: DataFrame, start: int | Column = 1) -> DataFrame:
     )
 
 
+def accepted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted submissions without run ids, for measures that need none."""
+    return validated(spark, data_dir).filter("accepted").select(*RUN_COLUMNS)
+
+
 def accepted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run fact built from a data folder's submissions (ids from 1)."""
     return number_runs(validated(spark, data_dir).filter("accepted"))
 
 
+def _folders(spark: SparkSession, root: str) -> dict[str, bool]:
+    """Names below ``root``, each with whether a finished table lies there; none if there is no such folder."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return {}
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return {f.getPath().getName(): fs.exists(done(f.getPath(), "_SUCCESS")) for f in fs.listStatus(path)}
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The table at ``path``; None only if nothing was ever written there."""
+    folder, name = path.rsplit("/", 1)
+    return spark.read.parquet(path) if _folders(spark, folder).get(name) else None
 
 
 def append_runs(spark: SparkSession, checked: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
@@ -203,10 +223,7 @@ def append_runs(spark: SparkSession, checked: DataFrame, target: str) -> tuple[D
     if existing is not None:
         start = (existing.agg(F.max("run_id")).first()[0] or 0) + 1
     number_runs(checked.filter("accepted"), start).write.mode("append").parquet(run_path)
-    checked.filter(~F.col("accepted")).select(
-        *[c for c in RUN_COLUMNS if c not in ("disk_id", "vm_id")],
-        "vm_instance_type", "disk_size_gb", "reasons",
-    ).write.mode("append").parquet(quarantine_path)
+    checked.filter(~F.col("accepted")).select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(run_path), spark.read.parquet(quarantine_path)
 
 
@@ -255,26 +272,17 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _versions(self) -> dict[int, bool]:
+        """Version numbers, each with whether its write was finished."""
+        return {int(n[2:]): done for n, done in _folders(self.spark, self.root).items() if n.startswith("v=")}
 
     def current(self) -> DataFrame | None:
-        v = self._versions()
-        return self.spark.read.parquet(f"{self.root}/v={v[-1]}") if v else None
+        finished = [v for v, done in self._versions().items() if done]
+        return self.spark.read.parquet(f"{self.root}/v={max(finished)}") if finished else None
 
     def commit(self, df: DataFrame) -> DataFrame:
-        v = self._versions()
-        path = f"{self.root}/v={(v[-1] + 1) if v else 1}"
+        """Write the next version; a write that was interrupted keeps its number and is passed over."""
+        path = f"{self.root}/v={max(self._versions(), default=0) + 1}"
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
