@@ -69,10 +69,10 @@ def near_links(prefix: int, fps: np.ndarray, lead: int, radius: int) -> tuple[np
     spent = np.bitwise_count((fps >> np.uint64(low)) ^ np.uint64(prefix))
     masks = [flips(range(low), r) for r in range(radius + 1)]
     total = sum(int((spent == s).sum()) * len(masks[radius - s]) for s in range(radius + 1))
-    slices = ceil(total / SLICE)
+    slices = max(1, ceil(total / SLICE))
     left, right = [], []
     for part in range(slices):
-        values, owners = [], []
+        values, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for s in range(radius + 1):
             who, mask = np.flatnonzero(spent == s), masks[radius - s]
             step = max(1, SLICE // len(mask))
