@@ -13,9 +13,9 @@ import numpy as np
 
 #: Tokens a window holds, and how far the next one starts behind it.
 WINDOW, STRIDE = 32, 16
-CLASSES, ALONE, WIDTH = 128, 96, 16
+CLASSES, ALONE, WIDTH = 96, 72, 16
 #: Windows scored at a time.
-BATCH = 2048
+BATCH = 64
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
@@ -74,18 +74,15 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
             "o": product(z, dh), "out": product(h, d), "bias": d.sum((0, 1))}
 
 
-def windows(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Overlapping windows over texts laid end to end: (text, positions, positions to score).
+def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping windows over texts laid end to end: (text, its start, the first token to score).
 
-    Each text's every token is scored once; from the second window on only the
-    newer half is, with the older half before it as context.
+    A window scores STRIDE tokens, each once, after the tokens before them.
     """
-    n = np.maximum(1, -(-(sizes - WINDOW) // STRIDE) + 1)
+    n = -(-sizes // STRIDE)
     text = np.repeat(np.arange(len(sizes)), n)
-    turn = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    at = turn[:, None] * STRIDE + np.arange(WINDOW)
-    score = (at < sizes[text][:, None]) & ((turn == 0)[:, None] | (np.arange(WINDOW) >= WINDOW - STRIDE))
-    return text, np.minimum(at, sizes[text][:, None] - 1) + (np.cumsum(sizes) - sizes)[text][:, None], score
+    start = (np.cumsum(sizes) - sizes)[text]
+    return text, start, start + STRIDE * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
 
 
 def train(model_classes: np.ndarray, samples: np.ndarray, epochs: int = 12, rate: float = 0.01) -> dict[str, np.ndarray]:
@@ -111,17 +108,26 @@ def train(model_classes: np.ndarray, samples: np.ndarray, epochs: int = 12, rate
 
 def score(model: Model, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log10 probability of each text; ``ids`` holds them end to end, ``sizes`` their lengths."""
-    own = model.class_of[ids]
-    before = np.r_[CLASSES, own[:-1]]
-    before[np.cumsum(sizes) - sizes] = CLASSES
-    total = np.zeros(len(sizes))
-    text, at, scored = windows(ids, sizes)
+    w, own = model.weights, model.class_of[ids]
+    # Projections of every class and place, so that a window only looks them up.
+    k, v = w["k"] / np.float32(WIDTH ** 0.5), w["v"] @ w["o"]
+    token, place = ([x, x @ w["q"], x @ k, x @ v] for x in (w["token"], w["place"]))
+    total, stops = np.zeros(len(sizes)), np.cumsum(sizes)
+    text, start, first = windows(sizes)
     for i in range(0, len(text), BATCH):
-        rows, pos, use = text[i:i + BATCH], at[i:i + BATCH], scored[i:i + BATCH]
-        h = forward(model.weights, before[pos])[-1][use]
-        logits = h @ model.weights["out"] + model.weights["bias"]
-        top = logits.max(1)
-        chosen = logits[np.arange(len(h)), own[pos[use]]]
-        log = (chosen - top - np.log(np.exp(logits - top[:, None]).sum(1))) / np.log(10)
-        total += np.bincount(np.broadcast_to(rows[:, None], use.shape)[use], log + model.share[ids[pos[use]]], len(sizes))
+        rows, begin, at = text[i:i + BATCH], start[i:i + BATCH, None], first[i:i + BATCH, None]
+        seen = at - (WINDOW - STRIDE + 1) + np.arange(WINDOW)
+        seen = np.where(seen < begin, CLASSES, own[np.clip(seen, 0, len(own) - 1)])
+        asked = seen[:, -STRIDE:]
+        a = (token[1][asked] + place[1][-STRIDE:]) @ (token[2][seen] + place[2]).transpose(0, 2, 1)
+        a = np.exp(np.minimum(a, 80) + _FUTURE[-STRIDE:])
+        a /= a.sum(-1, keepdims=True)
+        h = token[0][asked] + place[0][-STRIDE:] + a @ (token[3][seen] + place[3])
+        target = at + np.arange(STRIDE)
+        use = target < stops[rows][:, None]
+        target = target[use]
+        logits = h[use] @ w["out"] + w["bias"]
+        np.minimum(logits, 80, out=logits)
+        log = (logits[np.arange(len(target)), own[target]] - np.log(np.exp(logits).sum(1))) / np.log(10)
+        total += np.bincount(np.repeat(rows, use.sum(1)), log + model.share[ids[target]], len(sizes))
     return total

@@ -95,6 +95,8 @@ def sample_windows(docs: DataFrame, total: int, tokenizer: bytes, sample: int) -
     picked = docs.select("text", F.xxhash64("text").alias("h")).where(
         F.pmod("h", F.lit(1 << 20)) < F.lit(sample / max(total, 1) * (1 << 20)))
 
+    before = np.full(attention.WINDOW - attention.STRIDE + 1, -1, np.int32).tobytes()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer)
         for batch in batches:
@@ -102,7 +104,7 @@ def sample_windows(docs: DataFrame, total: int, tokenizer: bytes, sample: int) -
             for text, place in zip(batch["text"], batch["h"].to_pylist(), strict=True):
                 words = words_of(text.as_py())
                 known.learn(set(words))
-                ids = np.frombuffer(b"".join([np.int32(-1).tobytes(), *(known[w] for w in words), known.end]), np.int32)
+                ids = np.frombuffer(b"".join([before, *(known[w] for w in words), known.end]), np.int32)
                 start = (place >> 20) % max(1, len(ids) - attention.WINDOW)
                 window = ids[start:start + attention.WINDOW + 1]
                 out.append(np.pad(window, (0, attention.WINDOW + 1 - len(window)), constant_values=-1).tobytes())

@@ -143,10 +143,26 @@ def test_chats_are_read_back(spark):
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
-def test_attention_windows_score_each_token_once():
-    sizes = np.array([1, 31, 32, 33, 48, 49, 200])
-    _, at, scored = attention.windows(np.zeros(sizes.sum()), sizes)
-    assert sorted(at[scored]) == list(range(sizes.sum()))
+def test_batched_scores_match_one_window_per_token():
+    rng = np.random.default_rng(0)
+    classes, share = attention.classes(rng.integers(0, 50, 300))
+    samples = rng.integers(0, 300, (64, attention.WINDOW + 1))
+    model = attention.Model(attention.train(classes, samples, epochs=2), classes, share)
+    sizes = np.array([1, 15, 16, 17, 33, 50])
+    ids = rng.integers(0, 300, sizes.sum())
+    want = []
+    for text in np.split(ids, np.cumsum(sizes)[:-1]):
+        total = 0.0
+        for i, token in enumerate(text):
+            first = i - i % attention.STRIDE - (attention.WINDOW - attention.STRIDE + 1)
+            seen = [classes[text[j]] if j >= 0 else attention.CLASSES for j in range(first, i)]
+            window = np.array([seen + [attention.CLASSES] * (attention.WINDOW - len(seen))])
+            h = attention.forward(model.weights, window)[-1][0, len(seen) - 1]
+            p = attention.softmax(h @ model.weights["out"] + model.weights["bias"])
+            total += np.log10(p[classes[token]]) + share[token]
+        want.append(total)
+    assert np.allclose(attention.score(model, ids, sizes), want, rtol=1e-4)
+    assert np.isclose((10 ** share).sum(), attention.CLASSES)  # every class shares out one
 
 
 def test_scores(spark, monkeypatch):
