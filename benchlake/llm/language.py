@@ -21,7 +21,7 @@ from benchlake.llm.storage import read
 #: Hashed n-gram features.
 SIZE = 1 << 13
 #: Training texts taken at most, on average, over all languages together.
-SAMPLE = 4000
+SAMPLE = 1000
 #: Clusters per language.
 CLUSTERS = 4
 #: A text is rejected when 1 - cosine exceeds this many times the distance that
