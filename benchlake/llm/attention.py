@@ -120,14 +120,13 @@ def score(model: Model, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         seen = np.where(seen < begin, CLASSES, own[np.clip(seen, 0, len(own) - 1)])
         asked = seen[:, -STRIDE:]
         a = (token[1][asked] + place[1][-STRIDE:]) @ (token[2][seen] + place[2]).transpose(0, 2, 1)
-        a = np.exp(np.minimum(a, 80) + _FUTURE[-STRIDE:])
-        a /= a.sum(-1, keepdims=True)
+        a = softmax(a + _FUTURE[-STRIDE:])
         h = token[0][asked] + place[0][-STRIDE:] + a @ (token[3][seen] + place[3])
         target = at + np.arange(STRIDE)
         use = target < stops[rows][:, None]
         target = target[use]
         logits = h[use] @ w["out"] + w["bias"]
-        np.minimum(logits, 80, out=logits)
+        logits -= logits.max(1, keepdims=True)
         log = (logits[np.arange(len(target)), own[target]] - np.log(np.exp(logits).sum(1))) / np.log(10)
         total += np.bincount(np.repeat(rows, use.sum(1)), log + model.share[ids[target]], len(sizes))
     return total
