@@ -15,7 +15,7 @@ import numpy as np
 WINDOW, STRIDE = 32, 16
 CLASSES, ALONE, WIDTH = 96, 72, 16
 #: Windows scored at a time.
-BATCH = 64
+BATCH = 128
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
@@ -68,8 +68,8 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(WIDTH ** 0.5)
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
     dx = dh + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-    token = np.zeros_like(w["token"])
-    np.add.at(token, inputs, dx)
+    of_class = inputs.ravel() == np.arange(CLASSES + 1)[:, None]
+    token = of_class.astype(np.float32) @ dx.reshape(-1, WIDTH)
     return {"token": token, "place": dx.sum(0), "q": product(x, dq), "k": product(x, dk), "v": product(x, dv),
             "o": product(z, dh), "out": product(h, d), "bias": d.sum((0, 1))}
 
@@ -106,27 +106,43 @@ def train(model_classes: np.ndarray, samples: np.ndarray, epochs: int = 12, rate
     return w
 
 
+def exponentials(a: np.ndarray) -> np.ndarray:
+    """exp in place; the limits keep sums finite and above zero, whatever the weights."""
+    return np.exp(np.clip(a, -80, 80, out=a), out=a)
+
+
 def score(model: Model, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log10 probability of each text; ``ids`` holds them end to end, ``sizes`` their lengths."""
-    w, own = model.weights, model.class_of[ids]
+    w, own, share = model.weights, model.class_of[ids], model.share[ids]
     # Projections of every class and place, so that a window only looks them up.
     k, v = w["k"] / np.float32(WIDTH ** 0.5), w["v"] @ w["o"]
     token, place = ([x, x @ w["q"], x @ k, x @ v] for x in (w["token"], w["place"]))
+    late = slice(WINDOW - STRIDE, None)
+    visible = (_FUTURE[late] == 0).astype(np.float32)
+    keys, classes_ = np.ones((WINDOW, 1), np.float32), np.ones(CLASSES, np.float32)
+
+    def look_up(which: int, of: np.ndarray, where: slice) -> np.ndarray:
+        found = token[which].take(of, 0)
+        found += place[which][where]
+        return found
+
     total, stops = np.zeros(len(sizes)), np.cumsum(sizes)
     text, start, first = windows(sizes)
     for i in range(0, len(text), BATCH):
         rows, begin, at = text[i:i + BATCH], start[i:i + BATCH, None], first[i:i + BATCH, None]
         seen = at - (WINDOW - STRIDE + 1) + np.arange(WINDOW)
-        seen = np.where(seen < begin, CLASSES, own[np.clip(seen, 0, len(own) - 1)])
-        asked = seen[:, -STRIDE:]
-        a = (token[1][asked] + place[1][-STRIDE:]) @ (token[2][seen] + place[2]).transpose(0, 2, 1)
-        a = softmax(a + _FUTURE[-STRIDE:])
-        h = token[0][asked] + place[0][-STRIDE:] + a @ (token[3][seen] + place[3])
+        seen = np.where(seen < begin, CLASSES, own.take(seen, mode="clip"))
+        asked = seen[:, late]
+        a = exponentials(look_up(1, asked, late) @ look_up(2, seen, slice(None)).transpose(0, 2, 1))
+        a *= visible
+        h = look_up(0, asked, late)
+        h += a @ look_up(3, seen, slice(None)) / (a @ keys)
         target = at + np.arange(STRIDE)
         use = target < stops[rows][:, None]
         target = target[use]
-        logits = h[use] @ w["out"] + w["bias"]
-        logits -= logits.max(1, keepdims=True)
-        log = (logits[np.arange(len(target)), own[target]] - np.log(np.exp(logits).sum(1))) / np.log(10)
-        total += np.bincount(np.repeat(rows, use.sum(1)), log + model.share[ids[target]], len(sizes))
+        likely = h[use] @ w["out"]
+        likely += w["bias"]
+        exponentials(likely)
+        log = np.log10(likely[np.arange(len(target)), own[target]] / (likely @ classes_))
+        total += np.bincount(np.repeat(rows, use.sum(1)), log + share[target], len(sizes))
     return total

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 from math import log10
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from benchlake.llm import attention
 from benchlake.llm.language import held_out
+from benchlake.llm.packing import ByteTokenizer, tokenizer
 from benchlake.llm.simhash import LOWER
 from benchlake.llm.storage import read, stored
 from benchlake.llm.token_counts import model_file
@@ -23,32 +23,13 @@ from benchlake.llm.token_counts import model_file
 FREQUENT = 200_000
 #: Windows the model is trained on, one per text.
 SAMPLE = 8000
-#: Words that a worker counts, or whose ids it remembers, before it starts afresh.
+#: Different words that a worker counts before it starts afresh.
 REMEMBERED = 400_000
 
 
-class WordIds(dict):
-    """Lower-cased word -> its subword ids as 32-bit integers."""
-
-    def __init__(self, content: bytes):
-        super().__init__()
-        self.library = Tokenizer.from_str(content.decode())
-        self.library.encode_special_tokens = True
-        self.size = self.library.get_vocab_size()
-        self.end = np.array([self.size - 1], np.int32).tobytes()
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = [w for w in words if w not in self]
-        found = self.library.encode_batch_fast([" " + w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found, strict=True):
-            self[word] = np.array(encoding.ids, np.int32).tobytes()
-
-
-@lru_cache(2)
-def word_ids(content: bytes) -> WordIds:
-    return WordIds(content)
+def subwords(encoder: ByteTokenizer, words: list[bytes]) -> list[int]:
+    """Subword ids of lower-cased words, each behind a space."""
+    return encoder.merges.encode_ordinary((b" " + b" ".join(words)).decode()) if words else []
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -70,51 +51,59 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_tokens(words: DataFrame, tokenizer: bytes) -> np.ndarray:
+def count_tokens(words: DataFrame, model: bytes) -> np.ndarray:
     """How often each subword id occurs in counted words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer)
+        known = tokenizer(model)
         total = np.zeros(known.size)
         for batch in batches:
-            words = batch["word"].to_pylist()
-            known.learn(set(words))
-            ids = [known[w] for w in words]
-            times = np.repeat(batch["n"].to_numpy(), [len(i) // 4 for i in ids])
-            total += np.bincount(np.frombuffer(b"".join(ids), np.int32), times, known.size)
+            ids = [subwords(known, [w]) for w in batch["word"].to_pylist()]
+            times = np.repeat(batch["n"].to_numpy(), [len(i) for i in ids])
+            total += np.bincount(np.fromiter(chain.from_iterable(ids), np.int32, len(times)), times, known.size)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
     rows = words.mapInArrow(run, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
-    counts = np.zeros(word_ids(tokenizer).size)
+    counts = np.zeros(tokenizer(model).size)
     counts[rows["id"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
-def sample_windows(docs: DataFrame, total: int, tokenizer: bytes, sample: int) -> np.ndarray:
+def sample_windows(docs: DataFrame, total: int, model: bytes, sample: int) -> DataFrame:
     """One window of ids from each of about ``sample`` texts, at a place picked by the text's hash."""
     picked = docs.select("text", F.xxhash64("text").alias("h")).where(
         F.pmod("h", F.lit(1 << 20)) < F.lit(sample / max(total, 1) * (1 << 20)))
 
-    before = np.full(attention.WINDOW - attention.STRIDE + 1, -1, np.int32).tobytes()
+    before = [-1] * (attention.WINDOW - attention.STRIDE + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer)
+        known = tokenizer(model)
         for batch in batches:
             out = []
             for text, place in zip(batch["text"], batch["h"].to_pylist(), strict=True):
-                words = words_of(text.as_py())
-                known.learn(set(words))
-                ids = np.frombuffer(b"".join([before, *(known[w] for w in words), known.end]), np.int32)
+                ids = np.array([*before, *subwords(known, words_of(text.as_py())), known.size - 1], np.int32)
                 start = (place >> 20) % max(1, len(ids) - attention.WINDOW)
                 window = ids[start:start + attention.WINDOW + 1]
                 out.append(np.pad(window, (0, attention.WINDOW + 1 - len(window)), constant_values=-1).tobytes())
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
 
-    rows = sorted(bytes(r.ids) for r in picked.mapInArrow(run, "ids binary").toLocalIterator())
-    return np.frombuffer(b"".join(rows), np.int32).reshape(-1, attention.WINDOW + 1)
+    return stored(picked.mapInArrow(run, "ids binary"), "windows")
+
+
+def trained(samples: DataFrame, class_of: np.ndarray) -> dict[str, np.ndarray]:
+    """Attention weights, fitted in one task on the bounded sample."""
+    def run(t: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(sorted(t["ids"].to_pylist())), np.int32).reshape(-1, attention.WINDOW + 1)
+        weights = attention.train(class_of, rows)
+        return pa.table({"name": list(weights), "shape": [list(w.shape) for w in weights.values()],
+                         "content": [w.tobytes() for w in weights.values()]})
+
+    empty = samples.sparkSession.createDataFrame([(b"",)], samples.schema)  # so that there is a group
+    found = samples.union(empty).groupBy(F.lit(0)).applyInArrow(run, "name string, shape array<long>, content binary").collect()
+    return {w.name: np.frombuffer(w.content, np.float32).reshape(w.shape) for w in found}
 
 
-def score_texts(docs: DataFrame, tokenizer: bytes, training: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def score_texts(docs: DataFrame, vocabulary_file: bytes, training: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Score every whole text with what ``training`` texts teach.
 
     Adds to doc_id (and held_out, if there): n_tokens (words and one end),
@@ -129,24 +118,23 @@ def score_texts(docs: DataFrame, tokenizer: bytes, training: DataFrame, sample:
     n_texts = training.count()
     all_, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, vocabulary = all_ + n_texts, distinct + (n_texts > 0)
-    token_counts = count_tokens(counts, tokenizer)
+    token_counts = count_tokens(counts, vocabulary_file)
     token_counts[-1] += n_texts
     class_of, share = attention.classes(token_counts)
-    samples = sample_windows(training, n_texts, tokenizer, sample)
-    model = attention.Model(attention.train(class_of, samples), class_of, share)
+    samples = sample_windows(training, n_texts, vocabulary_file, sample)
+    model = attention.Model(trained(samples, class_of), class_of, share)
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist(), strict=True))
     names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer)
+        known = tokenizer(vocabulary_file)
         for whole in batches:
             for start in range(0, len(whole), 200):
                 batch = whole.slice(start, 200)
                 texts = [words_of(t.as_py()) for t in batch["text"]]
-                known.learn({w for words in texts for w in words})
-                ids = [b"".join([*map(known.__getitem__, words), known.end]) for words in texts]
-                scores = attention.score(model, np.frombuffer(b"".join(ids), np.int32), np.array([len(i) // 4 for i in ids]))
+                ids = [np.array([*subwords(known, words), known.size - 1], np.int32) for words in texts]
+                scores = attention.score(model, np.concatenate(ids), np.array([len(i) for i in ids]))
                 found = [[frequent.get(w) for w in words] for words in texts]
                 rare = [[w for w, f in zip(words, fs, strict=True) if f is None] for words, fs in zip(texts, found, strict=True)]
                 yield pa.RecordBatch.from_arrays(
