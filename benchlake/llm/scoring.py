@@ -99,7 +99,7 @@ def trained(samples: DataFrame, class_of: np.ndarray) -> dict[str, np.ndarray]:
                          "content": [w.tobytes() for w in weights.values()]})
 
     empty = samples.sparkSession.createDataFrame([(b"",)], samples.schema)  # so that there is a group
-    found = samples.union(empty).groupBy(F.lit(0)).applyInArrow(run, "name string, shape array<long>, content binary").collect()
+    found = samples.union(empty).withColumn("part", F.lit(0)).groupBy("part").applyInArrow(run, "name string, shape array<long>, content binary").collect()
     return {w.name: np.frombuffer(w.content, np.float32).reshape(w.shape) for w in found}
 
 
