@@ -89,11 +89,30 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.
     return centroids, (rows @ centroids.T).argmax(1)
 
 
+def centroids_of(sample: pa.Table, clusters: int) -> pa.Table:
+    """(lang, counts) to one row per centroid, with its reach and the feature weights."""
+    rows = sorted(zip(sample["lang"].to_pylist(), sample["counts"].to_pylist(), strict=True))
+    counts = np.frombuffer(b"".join(c for _, c in rows), np.float32).reshape(-1, SIZE)
+    names = np.array([lang for lang, _ in rows])
+    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(0.1)
+    vectors = unit(np.log1p(counts) * weights)
+    out = []
+    for lang in np.unique(names):
+        own = vectors[names == lang]
+        found, label = cluster(own, clusters)
+        distance = 1 - (own * found[label]).sum(1)
+        for c in range(len(found)):
+            inside = distance[label == c]
+            reach = REACH * np.quantile(inside if len(inside) > 10 else distance, 0.99)
+            out.append((str(lang), found[c].astype(np.float32).tobytes(), float(reach), weights.tobytes()))
+    return pa.table(dict(zip(("lang", "centroid", "reach", "weights"), map(list, zip(*out)), strict=True)))
+
+
 def train(docs: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -> Languages | None:
     """Learn from ``text`` and non-null ``lang``; None when no text has both a language and a letter.
 
     Each language gives an equal part of the sample, chosen by a hash of its
-    texts, so the driver holds about ``sample`` vectors however many rows there are.
+    texts, so one task fits about ``sample`` vectors however many rows there are.
     """
     known = docs.where("lang is not null and text is not null").select("lang", "text")
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
@@ -108,24 +127,15 @@ def train(docs: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -> La
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.binary()))], ["lang", "counts"])
 
-    rows = sorted((r.lang, bytes(r.counts)) for r in chosen.mapInArrow(run, "lang string, counts binary").toLocalIterator())
-    if not rows:
+    def fit(found: pa.Table) -> pa.Table:
+        return centroids_of(found, clusters)
+
+    vectors = chosen.mapInArrow(run, "lang string, counts binary").withColumn("part", F.lit(0))
+    found = vectors.groupBy("part").applyInArrow(fit, "lang string, centroid binary, reach double, weights binary").collect()
+    if not found:
         return None
-    counts = np.stack([np.frombuffer(c, np.float32) for _, c in rows])
-    names = np.array([lang for lang, _ in rows])
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(0.1)
-    rows = unit(np.log1p(counts) * weights)
-    centroids, owners, reach = [], [], []
-    for lang in np.unique(names):
-        own = rows[names == lang]
-        found, label = cluster(own, clusters)
-        distance = 1 - (own * found[label]).sum(1)
-        for c in range(len(found)):
-            inside = distance[label == c]
-            centroids.append(found[c])
-            owners.append(str(lang))
-            reach.append(REACH * (np.quantile(inside, 0.99) if len(inside) > 10 else np.quantile(distance, 0.99)))
-    return Languages(weights, np.stack(centroids), owners, np.array(reach))
+    return Languages(np.frombuffer(found[0].weights, np.float32), np.stack([np.frombuffer(r.centroid, np.float32) for r in found]),
+                     [r.lang for r in found], np.array([r.reach for r in found]))
 
 
 def predict(docs: DataFrame, model: Languages | None) -> DataFrame:
