@@ -116,6 +116,24 @@ def compare_revision_timings(spark: SparkSession, data_dir: str, base: str = "br
     return compare_medians(statements(spark, data_dir), base, other, scale)
 
 
+def compare_medians_by_scale(stmts: DataFrame, base: str, other: str) -> DataFrame:
+    def side(revision: str, name: str) -> list[Column]:
+        ms = F.when(F.col("revision") == revision, F.col("elapsed_ms").cast("double"))
+        return [F.count(ms).alias(f"{name}_passes"), F.median(ms).alias(f"{name}_median_ms")]
+
+    m = stmts.filter(F.col("revision").isin(base, other)).groupBy("scale", "query", "statement").agg(
+        *side(base, "base"), *side(other, "other"))
+    return m.select(
+        "scale", "query", "statement", "base_passes", "other_passes", "base_median_ms", "other_median_ms",
+        F.when(F.col("base_median_ms") != 0, F.col("other_median_ms") / F.col("base_median_ms")).alias("ratio"))
+
+
+def compare_revision_timings_all_scales(spark: SparkSession, data_dir: str, base: str = "branch-15",
+                                        other: str = "branch-16") -> DataFrame:
+    """Median time of every statement in two revisions at each scale, to see whether a change helps at all sizes."""
+    return compare_medians_by_scale(statements(spark, data_dir), base, other)
+
+
 def slowest(stmts: DataFrame, n: int = 10) -> DataFrame:
     m = medians(stmts)
     w = Window.partitionBy("revision", "scale").orderBy(
