@@ -69,7 +69,7 @@ def names_within_reach(texts: list[bytes]) -> np.ndarray:
     part, span = window_hashes(np.frombuffer(joined, np.uint8), PART), LENGTH - PART + 1
     low = np.pad(sliding(np.minimum, part, span), span - 1)
     at = np.flatnonzero(sliding(np.maximum, low, span) == part)  # parts that name a passage
-    near = (part[at[1:]] == part[at[:-1]]) & (np.diff(at) < span)
+    near = (part[at[1:]] == part[at[:-1]]) & (np.diff(at) <= span)
     return np.unique(part[at[1:]][near]).view(np.int64)
 
 

@@ -122,6 +122,16 @@ def test_repeated_passages(spark, monkeypatch, common):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(d), gone.sum(), (np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
 
 
+def test_repeats_of_every_period_within_one_text(spark):
+    random.seed(5)
+    texts = ["".join(random.choices("abcdefghij", k=period - 1) + ["\n"]) * 4 for period in (72, 73, 100, *range(134, 141), 200)]
+    got = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas().sort_values("doc_id")
+    data = [t.encode() for t in texts]
+    for d, removed in zip(data, got.n_removed, strict=True):
+        count = Counter(d[i:i + 200] for i in range(len(d) - 199))
+        assert removed == len({i + j for i in range(len(d) - 199) if count[d[i:i + 200]] > 1 for j in range(200)})
+
+
 def test_templates_reach_nothing_but_their_names():
     text, spans = Template("{% if 1 < 2 %}a{{ 'b' + 'c' }}{% else %}{{ x }}{% end %}{% for i in x %}{% generation %}{{ i.n }}{% end %},{% end %}").render(x=[{"n": 1}, {"n": 22}])
     assert (text, spans) == ("abc1,22,", [(3, 4), (5, 7)])
