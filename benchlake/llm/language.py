@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benchlake.llm.storage import read
+from benchlake.llm.storage import read, stored
 
 #: Hashed n-gram features.
 SIZE = 1 << 13
-#: Training texts taken at most, on average, over all languages together.
-SAMPLE = 1000
+#: Different training texts over all languages together, and the least that each language may give.
+SAMPLE, LEAST = 4000, 50
 #: Clusters per language.
 CLUSTERS = 4
 #: A text is rejected when 1 - cosine exceeds this many times the distance that
@@ -92,11 +92,11 @@ def cluster(rows: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.
 def centroids_of(sample: pa.Table, clusters: int) -> pa.Table:
     """(lang, counts) to one row per centroid, with its reach and the feature weights."""
     rows = sorted(zip(sample["lang"].to_pylist(), sample["counts"].to_pylist(), strict=True))
-    counts = np.frombuffer(b"".join(c for _, c in rows), np.float32).reshape(-1, SIZE)
+    counts = np.stack([np.frombuffer(c, np.float32) for _, c in rows]) if rows else np.zeros((0, SIZE), np.float32)
     names = np.array([lang for lang, _ in rows])
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(0.1)
     vectors = unit(np.log1p(counts) * weights)
-    out = []
+    out, few = [], []
     for lang in np.unique(names):
         own = vectors[names == lang]
         found, label = cluster(own, clusters)
@@ -105,20 +105,37 @@ def centroids_of(sample: pa.Table, clusters: int) -> pa.Table:
             inside = distance[label == c]
             reach = REACH * np.quantile(inside if len(inside) > 10 else distance, 0.99)
             out.append((str(lang), found[c].astype(np.float32).tobytes(), float(reach), weights.tobytes()))
+            few.append(len(own) <= 10)
+    # A few texts don't show how far their language reaches; it gets the widest reach of the others.
+    widest = max([o[2] for o, f in zip(out, few, strict=True) if not f], default=0.0)
+    out = [(lang, centroid, max(reach, widest * f, 1e-5), w) for (lang, centroid, reach, w), f in zip(out, few, strict=True)]
     return pa.table(dict(zip(("lang", "centroid", "reach", "weights"), map(list, zip(*out)), strict=True)))
 
 
+def training_texts(docs: DataFrame, sample: int) -> DataFrame:
+    """(lang, text): of each language the different texts with the smallest hashes.
+
+    Copies count once, so a much-copied text neither fills the sample nor keeps
+    its language out.  A language gives an equal part of ``sample`` but at least
+    LEAST texts, or all it has if they are fewer; never more.
+    """
+    known = docs.where("lang is not null").select("lang", F.col("text").cast("string")).where(F.col("text").rlike(r"\p{L}"))
+    known = known.withColumn("h", F.xxhash64("text"))
+    sizes = stored(known.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")), "languages")
+    each = max(LEAST, sample // max(1, sizes.count()))
+    # Twice as many hashes as needed leave room for the estimated count; the last one to take is then exact.
+    few = known.join(F.broadcast(sizes), "lang").where(F.col("h") / 2.0 ** 64 + 0.5 <= F.lit(2.0 * each + 100) / F.col("n"))
+    hashes = few.groupBy("lang").agg(F.sort_array(F.collect_set("h")).alias("all"))
+    last = stored(hashes.select("lang", F.element_at("all", F.least(F.lit(each), F.size("all"))).alias("last")), "last_hashes")
+    return known.join(F.broadcast(last), "lang").where("h <= last").groupBy("lang", "h").agg(F.first("text").alias("text")).drop("h")
+
+
 def train(docs: DataFrame, sample: int = SAMPLE, clusters: int = CLUSTERS) -> Languages | None:
     """Learn from ``text`` and non-null ``lang``; None when no text has both a language and a letter.
 
-    Each language gives an equal part of the sample, chosen by a hash of its
-    texts, so one task fits about ``sample`` vectors however many rows there are.
+    One task fits the vectors of about ``sample`` texts, however many rows there are.
     """
-    known = docs.where("lang is not null and text is not null").select("lang", "text")
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    share = F.lit(sample) / F.greatest(F.lit(1), F.lit(sizes.count())) / F.col("n")
-    chosen = known.join(F.broadcast(sizes), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+    chosen = training_texts(docs, sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

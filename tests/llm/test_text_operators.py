@@ -122,6 +122,18 @@ def test_language_of_held_out_texts(spark, sf001):
     assert found.score.between(0, 1).all()
 
 
+def test_languages_of_few_copied_texts_are_learned(spark):
+    random.seed(6)
+    made = [(f"l{n}", " ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(20))) for n in range(12)]
+    many = [("many", f"{a} {b}") for a in "abcdefghij" for b in "klmnopqrst"]
+    docs = spark.createDataFrame([(0, t, lang, "", "") for lang, t in made for _ in range(300)] + [(0, t, lang, "", "") for lang, t in many], SCHEMA)
+    model = language.train(docs, sample=120)
+    assert set(model.names) == {"many", *(lang for lang, _ in made)}
+    assert all(r.accepted and r.lang_pred == r.lang for r in language.predict(docs.where("lang != 'many'").distinct(), model).collect())
+    chosen = [tuple(r) for r in language.training_texts(docs, 120).collect()]
+    assert len(chosen) == len(set(chosen)) == len(made) + language.LEAST and set(made) <= set(chosen)
+
+
 def test_language_of_odd_texts(docs, texts, spark):
     got = {r.doc_id: r for r in language.identify(docs).collect()}  # no language is named, so nothing is learned
     assert {r.lang_pred for r in got.values()} == {language.UNKNOWN}
