@@ -1,19 +1,20 @@
-"""One layer of causal self-attention over token classes, trained with numpy.
+"""One layer of causal self-attention over tokens, trained with numpy.
 
-The vocabulary is split into classes: frequent tokens alone, the rest in groups.
-Attention predicts the next class; a token's share of its class comes from
+Every token has its own place among the inputs.  For the output the vocabulary is
+split into classes: frequent tokens alone, the rest in groups.  Attention predicts the next class; a token's share of its class comes from
 corpus counts.  Together they are a probability for every token.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 #: Tokens a window holds, and how far the next one starts behind it.
 WINDOW, STRIDE = 32, 16
-CLASSES, ALONE, WIDTH = 96, 72, 16
+CLASSES, ALONE, WIDTH = 128, 96, 16
 #: Windows scored at a time.
 BATCH = 128
 _FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
@@ -25,6 +26,14 @@ class Model:
     class_of: np.ndarray  # of each token id
     share: np.ndarray  # log10 of each token's part of its class
 
+    @cached_property
+    def projections(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Of every token and place: itself, as query, as key and as value, so that a window only looks them up."""
+        w = self.weights
+        k, v = w["k"] / np.float32(WIDTH ** 0.5), w["v"] @ w["o"]
+        token, place = ([x, x @ w["q"], x @ k, x @ v] for x in (w["token"], w["place"]))
+        return token, place
+
 
 def classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Class and log10 share of each token, from its count; unseen tokens count one."""
@@ -51,8 +60,8 @@ def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, .
     return x, q, k, v, a, z, x + z @ w["o"]
 
 
-def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean cross-entropy; targets below zero don't count."""
+def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Of the mean cross-entropy; targets below zero don't count.  Those of "token" are for the tokens returned first."""
     x, q, k, v, a, z, h = forward(w, inputs)
     d = softmax(h @ w["out"] + w["bias"])
     known = targets >= 0
@@ -68,9 +77,11 @@ def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray)
     ds = a * (da - (da * a).sum(-1, keepdims=True)) / np.float32(WIDTH ** 0.5)
     dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dz
     dx = dh + dq @ w["q"].T + dk @ w["k"].T + dv @ w["v"].T
-    of_class = inputs.ravel() == np.arange(CLASSES + 1)[:, None]
-    token = of_class.astype(np.float32) @ dx.reshape(-1, WIDTH)
-    return {"token": token, "place": dx.sum(0), "q": product(x, dq), "k": product(x, dk), "v": product(x, dv),
+    order = np.argsort(inputs, None, kind="stable")
+    ids = inputs.ravel()[order]
+    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    token = np.add.reduceat(dx.reshape(-1, WIDTH)[order], first)
+    return ids[first], {"token": token, "place": dx.sum(0), "q": product(x, dq), "k": product(x, dk), "v": product(x, dv),
             "o": product(z, dh), "out": product(h, d), "bias": d.sum((0, 1))}
 
 
@@ -85,25 +96,46 @@ def windows(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, start, start + STRIDE * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
 
 
-def train(model_classes: np.ndarray, samples: np.ndarray, epochs: int = 12, rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Adam over samples of WINDOW + 1 ids; an id of -1 stands before a text's start or after its end."""
+def initial(tokens: int) -> dict[str, np.ndarray]:
+    """Weights to start from; the last input stands for places outside a text."""
     random = np.random.default_rng(0)
-    shapes = {"token": (CLASSES + 1, WIDTH), "place": (WINDOW, WIDTH), **{n: (WIDTH, WIDTH) for n in "qkvo"},
+    shapes = {"token": (tokens + 1, WIDTH), "place": (WINDOW, WIDTH), **{n: (WIDTH, WIDTH) for n in "qkvo"},
               "out": (WIDTH, CLASSES), "bias": (CLASSES,)}
-    w = {n: (random.standard_normal(s) * 0.1).astype(np.float32) for n, s in shapes.items()}
-    first, second = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
-    known = np.where(samples >= 0, model_classes[samples], -1)
-    inputs, targets, step = np.where(known < 0, CLASSES, known)[:, :-1], known[:, 1:], 0
+    return {n: (random.standard_normal(s) * 0.1).astype(np.float32) for n, s in shapes.items()}
+
+
+class Trainer:
+    """Adam, changing ``weights`` in place; only the inputs that a step sees are moved."""
+
+    def __init__(self, weights: dict[str, np.ndarray], class_of: np.ndarray):
+        self.weights, self.class_of, self.step = weights, class_of, 0
+        self.first, self.second = ({n: np.zeros_like(v) for n, v in weights.items()} for _ in range(2))
+        self.seen = np.zeros(len(weights["token"]))  # how often each input was trained
+
+    def learn(self, samples: np.ndarray, rate: float) -> None:
+        """One pass over windows of WINDOW + 1 ids; an id of -1 stands before a text's start or after its end."""
+        samples = samples[np.random.default_rng(self.step).permutation(len(samples))]
+        targets = np.where(samples >= 0, self.class_of[samples], -1)[:, 1:]
+        inputs = np.where(samples >= 0, samples, len(self.class_of))[:, :-1]
+        self.seen += np.bincount(inputs.ravel(), minlength=len(self.seen))
+        for i in range(0, len(samples), 64):
+            self.step += 1
+            ids, found = gradients(self.weights, inputs[i:i + 64], targets[i:i + 64])
+            for n, g in found.items():
+                at = ids if n == "token" else slice(None)
+                first = self.first[n][at] * np.float32(0.9) + np.float32(0.1) * g
+                second = self.second[n][at] * np.float32(0.99) + np.float32(0.01) * g * g
+                self.first[n][at], self.second[n][at] = first, second
+                move = first / np.float32(1 - 0.9 ** self.step) / (np.sqrt(second / np.float32(1 - 0.99 ** self.step)) + np.float32(1e-8))
+                self.weights[n][at] -= np.float32(rate) * move
+
+
+def train(class_of: np.ndarray, samples: np.ndarray, epochs: int = 12, rate: float = 0.01) -> dict[str, np.ndarray]:
+    """Weights after several passes over windows that fit into memory."""
+    trainer = Trainer(initial(len(class_of)), class_of)
     for epoch in range(epochs):
-        order = random.permutation(len(samples))
-        for i in range(0, len(order), 64):
-            step += 1
-            for n, g in gradients(w, inputs[order[i:i + 64]], targets[order[i:i + 64]]).items():
-                first[n] += 0.1 * (g - first[n])
-                second[n] += 0.01 * (g * g - second[n])
-                move = first[n] / (1 - 0.9 ** step) / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-8)
-                w[n] -= (rate * (1 - epoch / epochs) * move).astype(np.float32)
-    return w
+        trainer.learn(samples, rate * (1 - epoch / epochs))
+    return trainer.weights
 
 
 def exponentials(a: np.ndarray) -> np.ndarray:
@@ -114,9 +146,7 @@ def exponentials(a: np.ndarray) -> np.ndarray:
 def score(model: Model, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """log10 probability of each text; ``ids`` holds them end to end, ``sizes`` their lengths."""
     w, own, share = model.weights, model.class_of[ids], model.share[ids]
-    # Projections of every class and place, so that a window only looks them up.
-    k, v = w["k"] / np.float32(WIDTH ** 0.5), w["v"] @ w["o"]
-    token, place = ([x, x @ w["q"], x @ k, x @ v] for x in (w["token"], w["place"]))
+    token, place = model.projections
     late = slice(WINDOW - STRIDE, None)
     visible = (_FUTURE[late] == 0).astype(np.float32)
     keys, classes_ = np.ones((WINDOW, 1), np.float32), np.ones(CLASSES, np.float32)
@@ -131,7 +161,7 @@ def score(model: Model, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     for i in range(0, len(text), BATCH):
         rows, begin, at = text[i:i + BATCH], start[i:i + BATCH, None], first[i:i + BATCH, None]
         seen = at - (WINDOW - STRIDE + 1) + np.arange(WINDOW)
-        seen = np.where(seen < begin, CLASSES, own.take(seen, mode="clip"))
+        seen = np.where(seen < begin, len(model.class_of), ids.take(seen, mode="clip"))
         asked = seen[:, late]
         a = exponentials(look_up(1, asked, late) @ look_up(2, seen, slice(None)).transpose(0, 2, 1))
         a *= visible

@@ -165,8 +165,8 @@ def test_batched_scores_match_one_window_per_token():
         total = 0.0
         for i, token in enumerate(text):
             first = i - i % attention.STRIDE - (attention.WINDOW - attention.STRIDE + 1)
-            seen = [classes[text[j]] if j >= 0 else attention.CLASSES for j in range(first, i)]
-            window = np.array([seen + [attention.CLASSES] * (attention.WINDOW - len(seen))])
+            seen = [text[j] if j >= 0 else len(classes) for j in range(first, i)]
+            window = np.array([seen + [len(classes)] * (attention.WINDOW - len(seen))])
             h = attention.forward(model.weights, window)[-1][0, len(seen) - 1]
             p = attention.softmax(h @ model.weights["out"] + model.weights["bias"])
             total += np.log10(p[classes[token]]) + share[token]
@@ -175,6 +175,18 @@ def test_batched_scores_match_one_window_per_token():
     assert np.isclose((10 ** share).sum(), attention.CLASSES)  # every class shares out one
 
 
+def test_rare_tokens_of_one_class_are_told_apart():
+    rng = np.random.default_rng(1)
+    classes, share = attention.classes(np.r_[np.full(200, 1000), np.full(800, 1)])
+    rare = np.flatnonzero(classes == classes[-1])[:2]
+    samples = rng.integers(0, 2, (600, attention.WINDOW + 1))
+    samples[:, ::2] = rare[samples[:, ::2]]  # each is followed by a token of its own
+    samples[:, 1::2] = np.searchsorted(rare, samples[:, :-1:2])
+    model = attention.Model(attention.train(classes, samples), classes, share)
+    right, wrong = (attention.score(model, np.array([rare[0], n]), np.array([2]))[0] for n in (0, 1))
+    assert right > wrong + 1
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT", 5)
     random.seed(2)
