@@ -21,8 +21,12 @@ from benchlake.llm.token_counts import model_file
 
 #: Words whose counts every task knows; a rarer one is less than one in as many of all words.
 FREQUENT = 200_000
-#: Windows the model is trained on, one per text.
-SAMPLE = 8000
+#: Times that the tasks' weights are averaged.
+ROUNDS = 4
+#: Windows to learn from at least; a smaller corpus is gone through up to PASSES times.
+ENOUGH, PASSES = 100_000, 16
+#: Windows worth a task of their own, and those mixed at a time.
+PER_TASK, MIXED = 20_000, 8192
 #: Different words that a worker counts before it starts afresh.
 REMEMBERED = 400_000
 
@@ -69,41 +73,97 @@ def count_tokens(words: DataFrame, model: bytes) -> np.ndarray:
     return counts
 
 
-def sample_windows(docs: DataFrame, total: int, model: bytes, sample: int) -> DataFrame:
-    """One window of ids from each of about ``sample`` texts, at a place picked by the text's hash."""
-    picked = docs.select("text", F.xxhash64("text").alias("h")).where(
-        F.pmod("h", F.lit(1 << 20)) < F.lit(sample / max(total, 1) * (1 << 20)))
-
+def training_windows(docs: DataFrame, model: bytes) -> DataFrame:
+    """(part, n, ids): windows of ids in which every token of every text is to be predicted once, dealt evenly over ROUNDS parts."""
     before = [-1] * (attention.WINDOW - attention.STRIDE + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = tokenizer(model)
-        for batch in batches:
-            out = []
-            for text, place in zip(batch["text"], batch["h"].to_pylist(), strict=True):
-                ids = np.array([*before, *subwords(known, words_of(text.as_py())), known.size - 1], np.int32)
-                start = (place >> 20) % max(1, len(ids) - attention.WINDOW)
-                window = ids[start:start + attention.WINDOW + 1]
-                out.append(np.pad(window, (0, attention.WINDOW + 1 - len(window)), constant_values=-1).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
-
-    return stored(picked.mapInArrow(run, "ids binary"), "windows")
-
-
-def trained(samples: DataFrame, class_of: np.ndarray) -> dict[str, np.ndarray]:
-    """Attention weights, fitted in one task on the bounded sample."""
-    def run(t: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(sorted(t["ids"].to_pylist())), np.int32).reshape(-1, attention.WINDOW + 1)
-        weights = attention.train(class_of, rows)
-        return pa.table({"name": list(weights), "shape": [list(w.shape) for w in weights.values()],
-                         "content": [w.tobytes() for w in weights.values()]})
-
-    empty = samples.sparkSession.createDataFrame([(b"",)], samples.schema)  # so that there is a group
-    found = samples.union(empty).withColumn("part", F.lit(0)).groupBy("part").applyInArrow(run, "name string, shape array<long>, content binary").collect()
-    return {w.name: np.frombuffer(w.content, np.float32).reshape(w.shape) for w in found}
-
+        known, random = tokenizer(model), np.random.default_rng(0)
+        for whole in batches:
+            for start in range(0, len(whole), 200):
+                found = []
+                for text in whole["text"].slice(start, 200):
+                    ids = np.array([*before, *subwords(known, words_of(text.as_py())), known.size - 1], np.int32)
+                    n = -(-(len(ids) - 1) // attention.WINDOW)
+                    ids = np.pad(ids, (0, n * attention.WINDOW + 1 - len(ids)), constant_values=-1)
+                    found.append(np.lib.stride_tricks.sliding_window_view(ids, attention.WINDOW + 1)[::attention.WINDOW])
+                mixed = random.permutation(np.concatenate(found))
+                parts = [mixed[i::ROUNDS] for i in range(ROUNDS)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(ROUNDS)), pa.array([len(p) for p in parts]),
+                                                  pa.array([p.tobytes() for p in parts], pa.binary())], ["part", "n", "ids"])
+
+    return stored(docs.select("text").mapInArrow(run, "part long, n long, ids binary"), "windows")
+
+
+def trained(windows: DataFrame, class_of: np.ndarray) -> dict[str, np.ndarray]:
+    """Attention weights fitted on all windows.
+
+    In every round each task learns from its own windows, beginning with the
+    same weights, which are then averaged: an input's by how often each task saw
+    it, the others by the tasks' windows.
+    """
+    weights = attention.initial(len(class_of))
+    n = windows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    if not n:
+        return weights
+    passes = min(PASSES, -(-ENOUGH // n))
+    times = -(-passes // ROUNDS)
+    for round_ in range(ROUNDS):
+        parts = [(round_ + i) % ROUNDS for i in range(min(passes, ROUNDS))]
+        own = windows.where(F.col("part").isin(parts)).coalesce(max(1, n // PER_TASK))
+        for row in averaged(own, weights, class_of, times, 0.01 * (1 - round_ / ROUNDS)).collect():  # no more than the weights
+            at = np.frombuffer(row.at, np.int64)
+            weights[row.name].reshape(-1, row.width)[at] = np.frombuffer(row.content, np.float32).reshape(-1, row.width)
+    return weights
+
+
+def averaged(windows: DataFrame, weights: dict[str, np.ndarray], class_of: np.ndarray, times: int, rate: float) -> DataFrame:
+    """(name, block, width, at, content): rows of weights after one round, averaged over its tasks."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = attention.Trainer({k: w.copy() for k, w in weights.items()}, class_of)
+        held, size, total = [], 0, 0
+
+        def flush() -> None:
+            for _ in range(times):
+                trainer.learn(np.concatenate(held), rate)
+            held.clear()
 
-def score_texts(docs: DataFrame, vocabulary_file: bytes, training: DataFrame, sample: int = SAMPLE) -> DataFrame:
+        for batch in batches:
+            for ids in batch["ids"]:
+                held.append(np.frombuffer(ids.as_buffer(), np.int32).reshape(-1, attention.WINDOW + 1))
+                size, total = size + len(held[-1]), total + len(held[-1])
+                if size >= MIXED:
+                    flush()
+                    size = 0
+        if size:
+            flush()
+        if not total:
+            return
+        out = []
+        for name, w in trainer.weights.items():
+            rows = w.reshape(len(w), -1)
+            seen = trainer.seen if name == "token" else np.full(len(rows), float(total))
+            for start in range(0, len(rows), 4096):
+                at = start + np.flatnonzero(seen[start:start + 4096])
+                if len(at):
+                    out.append((name, start, rows.shape[1], at.tobytes(), seen[at].tobytes(), rows[at].tobytes()))
+        yield pa.RecordBatch.from_pylist([dict(zip(("name", "block", "width", "at", "seen", "content"), o, strict=True)) for o in out])
+
+    def mean(t: pa.Table) -> pa.Table:
+        width = t["width"][0].as_py()
+        at, seen, content = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in t[c]])
+                             for c, kind in (("at", np.int64), ("seen", np.float64), ("content", np.float32)))
+        rows, label = np.unique(at, return_inverse=True)
+        total = np.zeros((len(rows), width))
+        np.add.at(total, label, content.reshape(-1, width) * seen[:, None])
+        total /= np.bincount(label, seen)[:, None]
+        return pa.table({"name": t["name"][:1], "width": [width], "at": [rows.tobytes()], "content": [total.astype(np.float32).tobytes()]})
+
+    found = windows.select("ids").mapInArrow(learn, "name string, block long, width long, at binary, seen binary, content binary")
+    return found.groupBy("name", "block").applyInArrow(mean, "name string, width long, at binary, content binary")
+
+
+def score_texts(docs: DataFrame, vocabulary_file: bytes, training: DataFrame) -> DataFrame:
     """Score every whole text with what ``training`` texts teach.
 
     Adds to doc_id (and held_out, if there): n_tokens (words and one end),
@@ -111,8 +171,8 @@ def score_texts(docs: DataFrame, vocabulary_file: bytes, training: DataFrame, sa
     counts plus one) and score (log10, the attention model over subwords).
     Texts are lower-cased (A-Z) and split at white space; a null or empty text
     is its end alone.  Repeated rows are scored alike; without training texts all
-    words are unknown.  All training words are counted; the attention weights
-    are fitted on about ``sample`` windows.
+    words are unknown.  All training words are counted, and the attention weights
+    are fitted on all training texts.
     """
     counts = stored(count_words(training), "word_counts")
     n_texts = training.count()
@@ -121,8 +181,7 @@ def score_texts(docs: DataFrame, vocabulary_file: bytes, training: DataFrame, sa
     token_counts = count_tokens(counts, vocabulary_file)
     token_counts[-1] += n_texts
     class_of, share = attention.classes(token_counts)
-    samples = sample_windows(training, n_texts, vocabulary_file, sample)
-    model = attention.Model(trained(samples, class_of), class_of, share)
+    model = attention.Model(trained(training_windows(training, vocabulary_file), class_of), class_of, share)
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist(), strict=True))
     names = [c for c in docs.columns if c != "text"]

@@ -187,6 +187,24 @@ def test_rare_tokens_of_one_class_are_told_apart():
     assert right > wrong + 1
 
 
+def test_every_token_is_learned_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "PER_TASK", 20)
+    random.seed(7)
+    texts = [" ".join(random.choices(["the", "cat", "sat"], k=random.randint(0, 200))) for _ in range(60)] + ["the cat " * 40] * 40 + [None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
+    model = model_file("byte_bpe_50k.json")
+    windows = scoring.training_windows(docs, model)
+    known = scoring.tokenizer(model)
+    targets = Counter(i for r in windows.collect() for w in np.frombuffer(r.ids, np.int32).reshape(-1, attention.WINDOW + 1) for i in w[1:].tolist() if i >= 0)
+    assert targets == Counter(i for t in texts for i in [*scoring.subwords(known, scoring.words_of(t)), known.size - 1])
+    counts = np.bincount(list(targets), list(targets.values()), known.size)
+    classes, share = attention.classes(counts)
+    fitted = attention.Model(scoring.trained(windows, classes), classes, share)
+    ids = np.array(scoring.subwords(known, [b"the", b"cat"] * 20))
+    start = attention.Model(attention.initial(known.size), classes, share)
+    assert attention.score(fitted, ids, np.array([len(ids)]))[0] > attention.score(start, ids, np.array([len(ids)]))[0] + 20
+
+
 def test_scores(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT", 5)
     random.seed(2)
