@@ -1,5 +1,6 @@
-"""Quality rules whose limits follow the corpus instead of fixed cutoffs.
+"""Quality rules whose limits rise with what is usual in the corpus.
 
+Every limit has a fixed floor, which decides wherever usual values are low.
 Each document's measures are compared with what is usual for its language and
 source.  What is usual comes from quantile sketches: counts in logarithmic
 buckets, which hold every quantile within two per cent, merge by adding counts
