@@ -220,14 +220,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return alike.union(sorted_).union(counted)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a repeated passage of LENGTH bytes out of ``text``.
 
     Returns every input row with its other columns and n_bytes, n_removed,
     n_spans (runs of removed bytes) and kept (the remaining bytes, joined) in
     place of the text.  Passages are judged on the texts as they come, so all
     copies of a passage go, and never reach over a document's end.  A null text
-    counts as empty; repeated rows are each other's copies.
+    counts as empty; repeated rows are each other's copies.  With
+    ``whole_characters`` a UTF-8 character that a cut would split goes as a whole.
     """
     names = [c for c in docs.columns if c != "text"]
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
@@ -248,6 +249,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     np.add.at(edge, start.to_numpy(), 1)
                     np.add.at(edge, stop.to_numpy(), -1)
                 gone = np.cumsum(edge[:-1]) > 0
+                if whole_characters and gone.any():
+                    character = np.cumsum((text & 0xC0) != 0x80)
+                    gone = (np.bincount(character, gone) > 0)[character]
                 runs = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
                 out.append((len(text), int(gone.sum()), runs, text[~gone].tobytes()))
             yield pa.RecordBatch.from_arrays(

@@ -41,9 +41,8 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that occur more than once; a document may become empty, and n_chars follows."""
     rest = [c for c in docs.columns if c not in ("text", "doc_id")]
-    cut = repeats.remove_repeats(docs.select("doc_id", F.struct(*rest).alias("rest"), "text"))
-    # A cut may fall inside a character; what is left of it goes too.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    cut = repeats.remove_repeats(docs.select("doc_id", F.struct(*rest).alias("rest"), "text"), whole_characters=True)
+    text = F.col("kept").cast("string")
     made = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*[made.get(c, F.col(f"rest.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 

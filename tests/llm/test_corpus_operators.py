@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from benchlake.llm import attention, chats, embeddings, graph, repeats, scoring, simhash, suffixes
 from benchlake.llm.templates import Template
 from benchlake.llm.token_counts import model_file
@@ -132,6 +133,17 @@ def test_repeats_of_every_period_within_one_text(spark):
         assert removed == len({i + j for i in range(len(d) - 199) if count[d[i:i + 200]] > 1 for j in range(200)})
 
 
+def test_cuts_leave_whole_characters_and_other_texts_alone(spark):
+    random.seed(8)
+    shared = "".join(random.choices("abcdefghij", k=250))
+    # Made up for the test: characters that share their last or first byte beside a repeat, and replacement characters.
+    texts = ["\ufffd clean \ufffd", f"a\ufffdé{shared}éb", f"c\u0129{shared}\u00ead\ufffd", f"e\u00e9{shared}\u00ebf"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    want = ["\ufffd clean \ufffd", "a\ufffdb", "cd\ufffd", "ef"]  # \u0129 ends in the same byte as é, so it is split too
+    assert got == {i: (t, len(t)) for i, t in enumerate(want)}
+
+
 def test_templates_reach_nothing_but_their_names():
     text, spans = Template("{% if 1 < 2 %}a{{ 'b' + 'c' }}{% else %}{{ x }}{% end %}{% for i in x %}{% generation %}{{ i.n }}{% end %},{% end %}").render(x=[{"n": 1}, {"n": 22}])
     assert (text, spans) == ("abc1,22,", [(3, 4), (5, 7)])
