@@ -3,6 +3,8 @@
 A cover tree nests balls whose radii halve from level to level.  Two trees are
 walked together: a pair of balls too far apart for any link is dropped, a pair
 so close that everything in it links is counted whole, and the rest is split.
+Most pairs are dropped by the distance of their centres along a few leading
+directions, which is never more than the true one.
 Vectors are dealt into blocks of neighbours of even size, and each pair of
 blocks that may hold links is one small task.
 """
@@ -10,6 +12,7 @@ blocks that may hold links is one small task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from math import ceil, sqrt
 
 import numpy as np
@@ -26,8 +29,12 @@ BLOCK, LEAST, MOST = 4096, 16, 4096
 PIVOTS = 512
 #: Balls of at most this size are compared vector by vector.
 SMALL = 64
-#: Slack of all distance bounds, far above rounding errors.
-SLACK = 1e-7
+#: Pairs of vectors compared at a time.
+PAIRS = 1 << 17
+#: Directions in which centres are compared first.
+LEADING = 16
+#: Slack of all distance bounds, far above rounding errors; of squares in single precision, another.
+SLACK, ROUGH = 1e-7, 1e-4
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -35,6 +42,19 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
 
+def leading(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both in the LEADING directions along which they vary most, in single precision."""
+    _, directions = np.linalg.eigh(a.T @ a + b.T @ b)
+    return tuple((x @ directions[:, -LEADING:]).astype(np.float32) for x in (a, b))
+
+
+def near_rows(a: np.ndarray, b: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows at most ``reach`` apart, and maybe a few others."""
+    left = np.c_[-2 * a, np.ones(len(a), np.float32), np.einsum("ij,ij->i", a, a)]
+    right = np.c_[b, np.einsum("ij,ij->i", b, b), np.ones(len(b), np.float32)]
+    return np.nonzero(left @ right.T <= np.float32(reach * reach + ROUGH))
+
+
 class Ball:
     """Vectors around a centre; its parts have half the reach."""
 
@@ -45,13 +65,15 @@ class Ball:
 
     def split(self, rows: np.ndarray) -> list[Ball]:
         """Balls of half the reach that hold the same vectors; the centre stays one."""
-        reach = self.reach
+        reach, short = self.reach, rows.astype(np.float32) if len(self.members) == len(rows) else rows
         while not self.parts:
             reach /= 2
             left = np.r_[self.center, self.members[self.members != self.center]]
             while len(left):
                 head, rest = left[:2048], left[2048:]
-                first = (distances(rows[head], rows[head]) <= reach + SLACK).argmax(1)
+                alike = short[head] @ short[head].T >= 1 - reach * reach / 2
+                np.fill_diagonal(alike, True)
+                first = alike.argmax(1)
                 leads = first == np.arange(len(head))
                 placed = leads[first]  # others lie near a vector that is no centre itself: next time
                 order = np.argsort(first[placed], kind="stable")
@@ -73,13 +95,24 @@ def traverse(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, n
     count_a, count_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     left, right = [], []
 
-    def compare(x: np.ndarray, y: np.ndarray) -> None:
-        i, j = np.nonzero(a[x] @ b[y].T >= cosine)
-        np.add.at(count_a, x[i], 1)
-        np.add.at(count_b, y[j], 1)
-        left.append(x[i])
-        right.append(y[j])
+    def compare(xs: list[Ball], ys: list[Ball], i: np.ndarray, j: np.ndarray) -> None:
+        """All vectors of ball i with all of ball j, for each given pair of balls."""
+        (flat_x, start_x, size_x), (flat_y, start_y, size_y) = (
+            (np.concatenate([p.members for p in s]), np.cumsum(n) - n, n) for s in (xs, ys) for n in [np.array([len(p.members) for p in s])])
+        n = size_x[i] * size_y[j]
+        for some in np.split(np.arange(len(i)), np.flatnonzero(np.diff(np.cumsum(n) // PAIRS)) + 1):
+            pair = np.repeat(some, n[some])
+            place = np.arange(len(pair)) - np.repeat(np.cumsum(n[some]) - n[some], n[some])
+            p = flat_x[start_x[i[pair]] + place // size_y[j[pair]]]
+            q = flat_y[start_y[j[pair]] + place % size_y[j[pair]]]
+            linked = np.einsum("ij,ij->i", a[p], b[q]) >= cosine
+            p, q = p[linked], q[linked]
+            count_a[:] += np.bincount(p, minlength=len(a))
+            count_b[:] += np.bincount(q, minlength=len(b))
+            left.append(p)
+            right.append(q)
 
+    low_a, low_b = leading(a, b)
     stack = [(Ball(a, np.arange(len(a)), 0, 2.0), Ball(b, np.arange(len(b)), 0, 2.0))]
     while stack:
         x, y = stack.pop()
@@ -88,29 +121,33 @@ def traverse(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, n
         wide_y = y.radius if len(y.members) > SMALL else -1.0
         xs = x.split(a) if wide_x >= max(0.0, wide_y / 2) else [x]
         ys = y.split(b) if wide_y >= max(0.0, wide_x / 2) else [y]
-        apart = distances(a[[p.center for p in xs]], b[[p.center for p in ys]])
-        reach = np.add.outer([p.radius for p in xs], [p.radius for p in ys])
-        single = np.logical_and.outer([len(p.members) == 1 for p in xs], [len(p.members) == 1 for p in ys])
-        open_ = apart <= reach + far + SLACK
-        one_x, one_y = np.nonzero(open_ & single)
-        if len(one_x):
-            p, q = (np.array([s[i].center for i in at]) for s, at in ((xs, one_x), (ys, one_y)))
-            linked = np.einsum("ij,ij->i", a[p], b[q]) >= cosine
-            np.add.at(count_a, p[linked], 1)
-            np.add.at(count_b, q[linked], 1)
-            left.append(p[linked])
-            right.append(q[linked])
-        for i, j in zip(*np.nonzero(open_ & ~single)):
-            p, q = xs[i], ys[j]
-            if apart[i, j] + reach[i, j] <= far - SLACK:
-                count_a[p.members] += len(q.members)
-                count_b[q.members] += len(p.members)
-                left += [p.members, np.full(len(q.members), p.center)]
-                right += [np.full(len(p.members), q.center), q.members]
-            elif len(p.members) <= SMALL and len(q.members) <= SMALL or max(p.radius, q.radius) <= SLACK:
-                compare(p.members, q.members)
-            else:
-                stack.append((p, q))
+        centers_x, centers_y = (np.array([p.center for p in s]) for s in (xs, ys))
+        radii_x, radii_y = (np.array([p.radius for p in s]) for s in (xs, ys))
+        size_x, size_y = (np.array([len(p.members) for p in s]) for s in (xs, ys))
+        # Single vectors have no radius, so they are told apart by a shorter reach.
+        for own_x, own_y in product((size_x == 1, size_x > 1), (size_y == 1, size_y > 1)):
+            some_x, some_y = np.flatnonzero(own_x), np.flatnonzero(own_y)
+            if not len(some_x) or not len(some_y):
+                continue
+            i, j = near_rows(low_a[centers_x[some_x]], low_b[centers_y[some_y]], radii_x[some_x].max() + radii_y[some_y].max() + far)
+            i, j = some_x[i], some_y[j]
+            apart = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", a[centers_x[i]], b[centers_y[j]]), 0))
+            reach = radii_x[i] + radii_y[j]
+            open_ = apart <= reach + far + SLACK
+            small = open_ & (size_x[i] <= SMALL) & (size_y[j] <= SMALL)
+            if small.any():
+                compare(xs, ys, i[small], j[small])
+            for k in np.flatnonzero(open_ & ~small):
+                p, q = xs[i[k]], ys[j[k]]
+                if apart[k] + reach[k] <= far - SLACK:
+                    count_a[p.members] += len(q.members)
+                    count_b[q.members] += len(p.members)
+                    left += [p.members, np.full(len(q.members), p.center)]
+                    right += [np.full(len(p.members), q.center), q.members]
+                elif max(p.radius, q.radius) <= SLACK:
+                    compare([p], [q], np.zeros(1, np.int64), np.zeros(1, np.int64))
+                else:
+                    stack.append((p, q))
     return count_a, count_b, np.concatenate([*left, np.zeros(0, np.int64)]).astype(np.int64), \
         np.concatenate([*right, np.zeros(0, np.int64)]).astype(np.int64)
 
