@@ -27,6 +27,8 @@ from benchlake.llm.token_counts import model_file
 
 #: How byte-level BPE splits a text before it merges.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Blanks in a row that the faster library is not given: it runs out of stack somewhere above 500,000.
+BLANKS = re.compile(r"\s{100000}")
 #: Pieces that a partition packs, on average.
 PARTITION = 4096
 ROUNDS = 4
@@ -43,7 +45,7 @@ class ByteTokenizer:
     """Token ids of a byte-level BPE file, as little-endian 32-bit integers.
 
     The file's merges run in the faster of two libraries; texts that hold a
-    special token's string go through the file's own.
+    special token's string or very long runs of blanks go through the file's own.
     """
 
     def __init__(self, content: bytes):
@@ -60,7 +62,7 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> bytes:
         """A whole text as the file's library encodes it, without added special tokens."""
-        if self.special.search(text):
+        if self.special.search(text) or len(text) >= 100_000 and BLANKS.search(text):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
 

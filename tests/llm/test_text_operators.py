@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -74,6 +75,15 @@ def test_packing_keeps_every_token_and_reaches_the_bound(docs, texts):
     assert packed.sequence_id.nunique() == packing.lower_bound(packed.length.to_numpy(), 1024)
 
 
+def test_packing_survives_a_long_run_of_blanks(spark):
+    text = "a" + " " * 2_000_000 + "word"
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
+    got = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), token_counts.model_file("byte_bpe_50k.json"))
+    assert {(r.start, r.length, r.ids_crc32) for r in got.collect()} == {
+        (a, n, zlib.crc32(ids[a:a + n].tobytes())) for a, n in packing.cut(len(ids), 1024)}
+
+
 def test_lower_bound_never_exceeds_a_packing():
     random_ = np.random.default_rng(0)
     for _ in range(50):
