@@ -134,8 +134,8 @@ def clean_sheet(sheet: DataFrame) -> DataFrame:
     return sheet.withColumns({c: clean_text(c) for c in SHEET_TEXT})
 
 
-def check_settings_sheet(sheet: DataFrame) -> DataFrame:
-    """Name each broken rule of every line of the settings sheet.
+def judge_sheet(sheet: DataFrame) -> DataFrame:
+    """The trimmed lines of the settings sheet, each with the rules it breaks as ``reasons``.
 
     ``missing_setting``: an always-present setting is null or a numeric one is
     not an integer.  ``bad_scheduler``: the scheduler is unknown, lacks one of
@@ -164,8 +164,12 @@ def check_settings_sheet(sheet: DataFrame) -> DataFrame:
         "repeated_key": F.coalesce(F.col("_n") > 1, F.lit(False)),
     }
     reasons = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in checks.items()])))
-    return checked.select("line_no", "vm_disk", reasons.alias("reasons")).withColumn(
-        "accepted", F.size("reasons") == 0)
+    return checked.withColumn("reasons", reasons).drop("_k", "_n")
+
+
+def check_settings_sheet(sheet: DataFrame) -> DataFrame:
+    """Every line's ``vm_disk``, broken rules, and whether it has none."""
+    return judge_sheet(sheet).select("line_no", "vm_disk", "reasons", (F.size("reasons") == 0).alias("accepted"))
 
 
 def check_host_settings(spark: SparkSession, data_dir: str) -> DataFrame:
