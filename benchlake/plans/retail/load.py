@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from benchlake.sources.flatfiles import LAYOUTS, parse_flat_lines, schema_of, shard_table
 from benchlake.sources.tables import Tables
 from benchlake.workspace import job_folder
 
-TABLES = tuple(LAYOUTS)
+#: The store channel's tables; `LAYOUTS` has those of the complete warehouse.
+TABLES = ("date_dim", "item", "store_sales", "store_returns", "inventory")
 
 
 def shard_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,29 +42,32 @@ def route_retail_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_shards(shard_lines(spark, data_dir))
 
 
-def load_warehouse(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
+def sort_lines(lines: DataFrame) -> DataFrame:
+    """Write all lines once, a folder per table, so that loading a table reads its own lines only."""
+    path = job_folder(lines.sparkSession, "retail_lines")
+    routed = lines.withColumn("table_name", shard_table(F.col("file_name"))).filter("table_name is not null")
+    routed.write.partitionBy("table_name").parquet(path)
+    schema = T.StructType([*lines.schema, T.StructField("table_name", T.StringType())])
+    return lines.sparkSession.read.schema(schema).parquet(path)
+
+
+def load_table(lines: DataFrame, table: str, target: str) -> int:
+    """Replace one table below ``target`` with its parsed lines; returns the rows written."""
+    out = f"{target.rstrip('/')}/{table}"
+    parse_flat_lines(lines.filter(F.col("table_name") == table), table).write.mode("overwrite").parquet(out)
+    return lines.sparkSession.read.schema(schema_of(table)).parquet(out).count()
+
+
+def load_warehouse(spark: SparkSession, lines: DataFrame, target: str, tables: tuple[str, ...] = TABLES) -> DataFrame:
     """Replace the warehouse below ``target`` with the parsed shard lines.
 
     Returns one row per table with at least one routed file: files and lines
     routed, and rows written (read back from the written table).
     """
-    routed = lines.withColumn("_table", shard_table(F.col("file_name")))
-    stats = []
-    for table in TABLES:
-        mine = routed.filter(F.col("_table") == table)
-        out = f"{target.rstrip('/')}/{table}"
-        parsed = parse_flat_lines(mine, table)
-        parsed.write.mode("overwrite").parquet(out)
-        written = spark.read.schema(schema_of(table)).parquet(out)
-        stats.append(
-            mine.agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"))
-            .withColumn("rows_written", F.lit(written.count()))
-            .select(F.lit(table).alias("table_name"), "files", "lines", "rows_written")
-        )
-    out_df = stats[0]
-    for s in stats[1:]:
-        out_df = out_df.unionByName(s)
-    return out_df.filter(F.col("files") > 0)
+    mine = sort_lines(lines)
+    written = spark.createDataFrame([(t, load_table(mine, t, target)) for t in tables], "table_name string, rows_written long")
+    stats = mine.groupBy("table_name").agg(F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("lines"))
+    return stats.join(F.broadcast(written), "table_name").select("table_name", "files", "lines", "rows_written")
 
 
 class LoadedWarehouse:

@@ -18,6 +18,20 @@ SHARD_NAME = r"^([a-z_]+)_[0-9]*_[0-9]*\.dat$"
 
 _B, _M, _S, _D, _I = "bigint", "decimal(12,2)", "string", "date", "int"
 
+def _remote_sales(prefix: str, *outlets: str) -> list[tuple[str, str]]:
+    """Sales by catalog or on the web, which are shipped; only their outlets differ."""
+    keys = ["sold_date_sk", "ship_date_sk", "item_sk", "bill_customer_sk", "ship_addr_sk", *outlets,
+            "warehouse_sk", "promo_sk", "order_number", "quantity"]
+    money = ["wholesale_cost", "list_price", "sales_price", "ext_discount_amt", "ext_sales_price", "coupon_amt",
+             "ext_ship_cost", "net_paid", "net_profit"]
+    return [(f"{prefix}_{n}", _B) for n in keys] + [(f"{prefix}_{n}", _M) for n in money]
+
+
+def _remote_returns(prefix: str, *outlets: str) -> list[tuple[str, str]]:
+    keys = ["returned_date_sk", "item_sk", "returning_customer_sk", "returning_addr_sk", *outlets, "order_number", "return_quantity"]
+    return [(f"{prefix}_{n}", _B) for n in keys] + [(f"{prefix}_{n}", _M) for n in ("return_amt", "refunded_cash", "net_loss")]
+
+
 #: Field layouts of the flat files, in file order.
 LAYOUTS: dict[str, list[tuple[str, str]]] = {
     "date_dim": [
@@ -43,6 +57,30 @@ LAYOUTS: dict[str, list[tuple[str, str]]] = {
     "inventory": [
         ("inv_date_sk", _B), ("inv_item_sk", _B), ("inv_warehouse_sk", _B), ("inv_quantity_on_hand", _B),
     ],
+    "customer": [
+        ("c_customer_sk", _B), ("c_customer_id", _S), ("c_current_cdemo_sk", _B), ("c_current_addr_sk", _B),
+        ("c_first_name", _S), ("c_last_name", _S), ("c_birth_year", _I),
+    ],
+    "customer_address": [
+        ("ca_address_sk", _B), ("ca_address_id", _S), ("ca_city", _S), ("ca_county", _S), ("ca_state", _S),
+        ("ca_zip", _S), ("ca_country", _S),
+    ],
+    "customer_demographics": [
+        ("cd_demo_sk", _B), ("cd_gender", _S), ("cd_marital_status", _S), ("cd_education_status", _S),
+    ],
+    "store": [("s_store_sk", _B), ("s_store_id", _S), ("s_store_name", _S), ("s_county", _S), ("s_state", _S)],
+    "warehouse": [
+        ("w_warehouse_sk", _B), ("w_warehouse_id", _S), ("w_warehouse_name", _S), ("w_county", _S), ("w_state", _S),
+    ],
+    "promotion": [("p_promo_sk", _B), ("p_promo_id", _S), ("p_channel_tv", _S)],
+    "call_center": [("cc_call_center_sk", _B), ("cc_call_center_id", _S)],
+    "catalog_page": [("cp_catalog_page_sk", _B), ("cp_catalog_page_id", _S)],
+    "web_page": [("wp_web_page_sk", _B), ("wp_web_page_id", _S)],
+    "web_site": [("web_site_sk", _B), ("web_site_id", _S)],
+    "catalog_sales": _remote_sales("cs", "call_center_sk", "catalog_page_sk"),
+    "web_sales": _remote_sales("ws", "web_page_sk", "web_site_sk"),
+    "catalog_returns": _remote_returns("cr", "call_center_sk", "catalog_page_sk"),
+    "web_returns": _remote_returns("wr", "web_page_sk"),
 }
 
 

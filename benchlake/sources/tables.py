@@ -79,6 +79,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "retail_shards": _schema(("file_name", _S), ("line_no", _I), ("line", _BIN)),
     "retail_dim_shards": _schema(("file_name", _S), ("line_no", _I), ("line", _BIN)),
+    "retail_party_shards": _schema(("file_name", _S), ("line_no", _I), ("line", _BIN)),
+    "retail_channel_shards": _schema(("file_name", _S), ("line_no", _I), ("line", _BIN)),
     # Shared star-schema tables the retail warehouse is derived from.
     "region": _schema(("r_regionkey", _I), ("r_name", _S)),
     "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
