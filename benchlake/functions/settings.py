@@ -9,6 +9,7 @@ so they run inside whole-stage code generation.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,20 @@ OPTIONS = [s for s in SETTINGS if s.scheduler]
 ALWAYS = [s for s in SETTINGS if not s.scheduler]
 
 
+def merge_settings(*maps: Column) -> Column:
+    """One map with the keys of all; where several have a key, the rightmost value counts, also if it is null.
+
+    A null map is an empty one.
+    """
+    def filled(c: Column) -> Column:
+        return F.coalesce(c, F.create_map().cast("map<string,string>"))
+
+    def merged(before: Column, later: Column) -> Column:
+        return F.map_zip_with(before, later, lambda k, old, new: F.when(F.map_contains_key(later, k), new).otherwise(old))
+
+    return reduce(merged, map(filled, maps))
+
+
 def clean_text(c: Column | str) -> Column:
     """Trimmed text; the empty string and the text ``NULL`` become null."""
     c = F.col(c) if isinstance(c, str) else c

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from benchlake.functions.settings import (
     ALWAYS, KERNEL_COLUMNS, OPTIONS, SCHEDULER, SCHEDULERS, SETTINGS, clean_text, is_integer_text,
-    mask_options, scheduler_ok, typed,
+    mask_options, merge_settings, scheduler_ok, typed,
 )
 from benchlake.operators.joins import broadcast_if_small
 from benchlake.sources.config import read_sectioned_config, section_maps
@@ -444,8 +444,7 @@ def workload_jobs(config: DataFrame, hosts: DataFrame) -> DataFrame:
         F.regexp_extract("file_name", WORKLOAD_FILE, 1).cast("int").alias("workload_id"),
         F.regexp_extract("file_name", WORKLOAD_FILE, 2).alias("workload_size"),
         F.col("section").alias("job"),
-        F.map_zip_with(F.coalesce("_g", F.create_map().cast("map<string,string>")), "options",
-                       lambda k, g, j: F.coalesce(j, g)).alias("opt"),
+        merge_settings(F.col("_g"), F.col("options")).alias("opt"),
     )
     o = F.col("opt")
     numjobs = F.trim(o["numjobs"])

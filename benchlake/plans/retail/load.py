@@ -10,7 +10,7 @@ date and key filters skip files and row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,35 +175,58 @@ def find_orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 # Layout
 # ---------------------------------------------------------------------------
 
-#: Per table: the column whose ranges split files, the sort order within a
-#: file, and the columns that get Parquet bloom filters for point lookups.
+#: Per table: the columns whose filters skip files, and those that get Parquet
+#: bloom filters for point lookups.
 LAYOUT = {
-    "store_sales": ("ss_sold_date_sk", ["ss_sold_date_sk", "ss_item_sk"], ["ss_item_sk", "ss_ticket_number"]),
-    "store_returns": ("sr_returned_date_sk", ["sr_returned_date_sk", "sr_item_sk"], ["sr_item_sk", "sr_ticket_number"]),
-    "inventory": ("inv_date_sk", ["inv_date_sk", "inv_item_sk"], ["inv_item_sk"]),
-    "date_dim": ("d_date_sk", ["d_date_sk"], []),
-    "item": ("i_item_sk", ["i_item_sk"], []),
+    "store_sales": (["ss_sold_date_sk", "ss_item_sk"], ["ss_item_sk", "ss_ticket_number"]),
+    "store_returns": (["sr_returned_date_sk", "sr_item_sk"], ["sr_item_sk", "sr_ticket_number"]),
+    "inventory": (["inv_date_sk", "inv_item_sk"], ["inv_item_sk"]),
+    "date_dim": (["d_date_sk"], []),
+    "item": (["i_item_sk"], []),
 }
+#: Ranges of even size that each column is cut into, as a power of two.
+CUTS = 5
 
 
-def cluster_table(df: DataFrame, target: str, range_by: str, sort_by: list[str], bloom: list[str],
-                  files: int | None = None) -> None:
-    """Rewrite ``df`` so filters on ``range_by`` skip files and on ``sort_by`` skip row groups.
+def cell_of(df: DataFrame, columns: list[str]) -> Column:
+    """A number that rows share when they lie in the same range of every column.
 
-    Rows are range-partitioned on ``range_by`` (each file covers a key range,
-    recorded in its footer statistics) and sorted within files; bloom filters
-    on ``bloom`` columns let equality filters skip row groups.
+    The ranges' numbers are interleaved bit by bit, so neighbouring cells are close
+    in all columns, and a run of cells is narrow in each of them.
     """
-    parts = df.repartitionByRange(files, range_by) if files else df.repartitionByRange(range_by)
-    writer = parts.sortWithinPartitions(*sort_by).write.mode("overwrite")
+    shares = [i / (1 << CUTS) for i in range(1, 1 << CUTS)]
+    limits = df.agg(*[F.percentile_approx(c, shares).alias(c) for c in columns]).first()
+
+    def number_in(split: Column, column: str) -> Column:
+        return F.coalesce(F.size(F.filter(split, lambda limit: limit <= F.col(column))), F.lit(0))
+
+    cell = F.lit(0)
+    for place, column in enumerate(columns):
+        split = F.array(*[F.lit(x) for x in sorted(set(limits[column] or []))]).cast("array<bigint>")
+        number = number_in(split, column)
+        for bit in range(CUTS):
+            cell += F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), bit * len(columns) + len(columns) - 1 - place)
+    return cell
+
+
+def cluster_table(df: DataFrame, target: str, columns: list[str], bloom: list[str], files: int | None = None) -> None:
+    """Rewrite ``df`` so that a filter on any of ``columns`` skips files, and on the first also row groups.
+
+    Each file covers a run of cells, whose limits its footer records.  Within a
+    cell rows are dealt by all columns, so one busy day or item spreads over
+    several files.
+    """
+    order = [cell_of(df, columns), *columns]
+    parts = df.repartitionByRange(files, *order) if files else df.repartitionByRange(*order)
+    writer = parts.sortWithinPartitions(*columns).write.mode("overwrite")
     for c in bloom:
         writer = writer.option(f"parquet.bloom.filter.enabled#{c}", "true")
     writer.parquet(target)
 
 
 def cluster_warehouse(w, target: str) -> LoadedWarehouse:
-    for table, (range_by, sort_by, bloom) in LAYOUT.items():
-        cluster_table(w[table], f"{target.rstrip('/')}/{table}", range_by, sort_by, bloom)
+    for table, (columns, bloom) in LAYOUT.items():
+        cluster_table(w[table], f"{target.rstrip('/')}/{table}", columns, bloom)
     return LoadedWarehouse(w.spark, target)
 
 

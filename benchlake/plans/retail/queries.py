@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from benchlake.operators.ranking import add_rank
 from benchlake.operators.rollup import rollup_ranked, rollup_report_order, top
 
 D22 = "decimal(22,2)"
@@ -856,12 +857,7 @@ def q49(t, year: int = 2000, month: int = 12, min_return_amt: float = 10000) ->
         )
         parts.append(per_item)
     items = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    w = Window.partitionBy("channel")
-    ranked = items.withColumn(
-        "return_rank", F.rank().over(w.orderBy(F.col("return_ratio").asc_nulls_last())).cast("int")
-    ).withColumn(
-        "currency_rank", F.rank().over(w.orderBy(F.col("currency_ratio").asc_nulls_last())).cast("int")
-    )
+    ranked = add_rank(add_rank(items, ["channel"], "return_ratio", "return_rank"), ["channel"], "currency_ratio", "currency_rank")
     out = ranked.filter((F.col("return_rank") <= 10) | (F.col("currency_rank") <= 10)).select(
         "channel", F.col("item").cast("long"), "return_ratio", "return_rank", "currency_rank"
     ).distinct()

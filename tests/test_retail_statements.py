@@ -60,7 +60,7 @@ def test_suite_times_every_load_and_query_and_outlives_failures(spark, sf0001, s
     lines = t["retail_shards"]
     for name in ("retail_dim_shards", "retail_party_shards", "retail_channel_shards"):
         lines = lines.unionByName(t[name])
-    # Made up: a line that does not parse, in a table that one of the queries needs.
+    # Made up: a line that does not parse, in a table that two of the queries need.
     broken = spark.createDataFrame([("promotion_9_9.dat", 1, b"x|y|"), ("README.txt", 1, b"skipped")], lines.schema)
     known = statements.statements()
     texts = {n: known[n] for n in ("q36_store_margin_rollup_rank", "q80_promoted_channel_profit_rollup", *statements.LOADED_PARAMETERS)}
@@ -68,7 +68,8 @@ def test_suite_times_every_load_and_query_and_outlives_failures(spark, sf0001, s
         found = {(r.phase, r.name): r for r in statements.run_stored_suite(
             spark, lines.union(broken), scratch, revision="a", scale=3, texts=texts).collect()}
     assert found.keys() == {("load", n) for n in LAYOUTS} | {("query", n) for n in texts}
-    assert {n for (_, n), r in found.items() if r.status == "error"} == {"promotion", "q80_promoted_channel_profit_rollup"}
+    assert {n for (_, n), r in found.items() if r.status == "error"} == {
+        "promotion", "q72_catalog_orders_exceeding_stock", "q80_promoted_channel_profit_rollup"}
     assert all((r.row_count is None) == (r.status == "error") and r.elapsed_ms > 0 for r in found.values())
     assert found["load", "store_sales"].row_count == lines.filter("file_name rlike '^store_sales_[0-9]*_[0-9]*[.]dat$'").count()
     assert found["query", "q36_store_margin_rollup_rank"].row_count > 0
