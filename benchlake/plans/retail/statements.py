@@ -15,7 +15,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benchlake.plans.retail.load import load_table, shard_lines, sort_lines
+from benchlake.operators.ranking import add_rank
+from benchlake.plans.retail.load import LoadedWarehouse, load_table, shard_lines, sort_lines
 from benchlake.plans.retail.suite import suite_order, time_query
 from benchlake.sources.flatfiles import LAYOUTS
 from benchlake.sources.tables import Tables
@@ -111,8 +112,52 @@ def run_stored_suite(spark: SparkSession, lines: DataFrame, target: str, revisio
     return out
 
 
+def all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat-file lines of the complete warehouse."""
+    t = Tables(spark, data_dir)
+    return shard_lines(spark, data_dir).unionByName(t["retail_party_shards"]).unionByName(t["retail_channel_shards"])
+
+
+def loaded(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> tuple[LoadedWarehouse, Warehouse]:
+    """Load some tables of a data folder: as DataFrames, and for SQL text."""
+    target, lines = job_folder(spark, "retail_warehouse"), sort_lines(all_lines(spark, data_dir))
+    for table in tables:
+        load_table(lines, table, target)
+    return LoadedWarehouse(spark, target), Warehouse(spark, target, tables)
+
+
+def product_sales_decline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that sold over a tenth less, net of returns, than the year before."""
+    channels = ("store", "catalog", "web")
+    _, warehouse = loaded(spark, data_dir, ("date_dim", "item", *(f"{c}_{kind}" for c in channels for kind in ("sales", "returns"))))
+    return warehouse.run(Path(__file__).with_name("sql").joinpath("product_sales_decline.sql").read_text())
+
+
+LEVELS = ("i_category", "i_class", "i_brand", "i_item_id", "d_year", "d_moy", "s_store_id")
+
+
+def top_hierarchy(t, k: int = 100) -> DataFrame:
+    """Store sales summed at every level of LEVELS, keeping each category's ``k`` largest sums, ties included.
+
+    ``level`` tells how many of the columns a sum is for, so a null in the data
+    differs from a column that isn't used.
+    """
+    lines = (
+        t["store_sales"].join(t["date_dim"], F.col("ss_sold_date_sk") == F.col("d_date_sk"))
+        .join(t["item"], F.col("ss_item_sk") == F.col("i_item_sk")).join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk"))
+        .select(*LEVELS, F.coalesce(F.col("ss_sales_price") * F.col("ss_quantity"), F.lit(0)).alias("amount"))
+    )
+    used = sum((1 - F.grouping(c) for c in LEVELS), F.lit(0)).cast("int")
+    sums = lines.rollup(*LEVELS).agg(used.alias("level"), F.sum("amount").cast("decimal(28,2)").alias("sales")).filter("level > 0")
+    ranked = add_rank(sums.withColumn("_less", -F.col("sales")), ["i_category"], "_less", "sales_rank")
+    return ranked.filter(F.col("sales_rank") <= k).select("level", *LEVELS, "sales", "sales_rank")
+
+
+def top_store_sales_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest store sales of each category, from the whole category down to one item, month and store."""
+    return top_hierarchy(loaded(spark, data_dir, ("date_dim", "item", "store", "store_sales"))[0])
+
+
 def run_query_suite_stored(spark: SparkSession, data_dir: str, revision: str = "local", scale: int = 1) -> DataFrame:
     """Load all flat files of a data folder, then run the query set on the written tables."""
-    t = Tables(spark, data_dir)
-    lines = shard_lines(spark, data_dir).unionByName(t["retail_party_shards"]).unionByName(t["retail_channel_shards"])
-    return run_stored_suite(spark, lines, job_folder(spark, "stored_suite"), revision, scale)
+    return run_stored_suite(spark, all_lines(spark, data_dir), job_folder(spark, "stored_suite"), revision, scale)
