@@ -24,7 +24,7 @@ from benchlake.functions.settings import (
 from benchlake.operators.ids import assign_ids
 from benchlake.operators.joins import broadcast_if_small
 from benchlake.sources.tables import Tables, read_table
-from benchlake.workspace import job_folder
+from benchlake.workspace import checkpoint_root, job_folder
 
 #: Rejection reasons, as the results database's constraints would name them.
 REASONS = (
@@ -211,6 +211,12 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _folders(spark, folder).get(name) else None
 
 
+def next_run_id(spark: SparkSession, target: str) -> int:
+    """The first free id of the run table below ``target``."""
+    existing = _read_or_none(spark, f"{target}/run")
+    return 1 if existing is None else (existing.agg(F.max("run_id")).first()[0] or 0) + 1
+
+
 def append_runs(spark: SparkSession, checked: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Append accepted rows to ``<target>/run`` and rejected ones to ``<target>/quarantine``.
 
@@ -218,10 +224,9 @@ def append_runs(spark: SparkSession, checked: DataFrame, target: str) -> tuple[D
     the two tables as stored after the append.
     """
     run_path, quarantine_path = f"{target}/run", f"{target}/quarantine"
-    existing = _read_or_none(spark, run_path)
-    start = 1
-    if existing is not None:
-        start = (existing.agg(F.max("run_id")).first()[0] or 0) + 1
+    start = next_run_id(spark, target)
+    checkpoint_root(spark)
+    checked = checked.checkpoint(eager=True)  # both tables come from one validation
     number_runs(checked.filter("accepted"), start).write.mode("append").parquet(run_path)
     checked.filter(~F.col("accepted")).select(*QUARANTINE_COLUMNS).write.mode("append").parquet(quarantine_path)
     return spark.read.parquet(run_path), spark.read.parquet(quarantine_path)
@@ -238,6 +243,27 @@ def ingest_run_results(spark: SparkSession, data_dir: str, target: str | None =
     return runs
 
 
+def retry_quarantined(spark: SparkSession, target: str, machines: DataFrame, disks: DataFrame, formulas: DataFrame) -> DataFrame:
+    """Check the quarantined submissions below ``target`` again, after the catalogs have changed.
+
+    Those that now pass are appended to the run table with new ids; the quarantine
+    keeps the others, with their reasons of today.  Returns one row per
+    quarantined submission: what was found, and its ids if it was recovered.
+    """
+    start = next_run_id(spark, target)
+    # Numbered, so that submissions which differ only in what the quarantine doesn't keep stay apart.
+    held = spark.read.parquet(f"{target}/quarantine").drop("reasons").withColumn("_row", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    checked = validate_submissions(held, machines, disks, formulas).withColumn("data_sha256", F.sha2("data", 256)).checkpoint(eager=True)
+    found = ["result_file", "arrived_at", "data_sha256", F.col("accepted").alias("recovered"), "reasons"]
+    recovered = assign_ids(checked.filter("accepted"), run_order(), "run_id", start)
+    rejected = checked.filter("not accepted")
+    recovered.select("run_id", *RUN_COLUMNS).write.mode("append").parquet(f"{target}/run")
+    rejected.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{target}/quarantine")
+    none = [F.lit(None).cast("bigint").alias(c) for c in ("run_id", "vm_id", "disk_id")]
+    return recovered.select(*found, "run_id", "vm_id", "disk_id").union(rejected.select(*found, *none))
+
+
 # ---------------------------------------------------------------------------
 # Upsert of re-runs
 # ---------------------------------------------------------------------------

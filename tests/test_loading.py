@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from benchlake.operators.ids import complete_ids
 from benchlake.plans import backup, catalogs, settings_csv
-from benchlake.plans.runs import RUN_COLUMNS
+from benchlake.plans.runs import RUN_COLUMNS, append_runs, retry_quarantined, validate_submissions
 from benchlake.sources import result_files
+from benchlake.sources.tables import Tables
 
 #: Made-up result files: damaged, empty, oddly named, with errors of several types.
 FILES = {
@@ -105,3 +106,19 @@ def test_a_backup_that_repeats_an_id_writes_nothing(spark, scratch):
     with pytest.raises(ValueError, match="more than once: 3"):
         backup.restore_runs(runs.union(runs), f"{scratch}/again")
     assert not Path(scratch, "again").exists()
+
+
+def test_quarantined_runs_are_recovered_once(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    machines, disks, formulas = t["machine_types"], t["disk_tiers"], t["settings_formulas"]
+    full = validate_submissions(t["run_submissions"], machines, disks, formulas)
+    before, _ = append_runs(spark, validate_submissions(t["run_submissions"], machines.filter("vm_id % 2 = 0"), disks, formulas), scratch)
+    before = {tuple(r) for r in before.select("run_id", "result_file", "arrived_at").collect()}
+    found = retry_quarantined(spark, scratch, machines, disks, formulas).collect()
+    recovered = [r for r in found if r.recovered]
+    assert recovered and all(r.reasons == [] and r.vm_id % 2 for r in recovered)
+    assert sorted(r.run_id for r in recovered) == list(range(len(before) + 1, len(before) + len(recovered) + 1))
+    after = {tuple(r) for r in spark.read.parquet(f"{scratch}/run").select("run_id", "result_file", "arrived_at").collect()}
+    assert before < after and len(after) == full.filter("accepted").count()
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == full.filter("not accepted").count() == len(found) - len(recovered)
+    assert not any(r.recovered for r in retry_quarantined(spark, scratch, machines, disks, formulas).collect())
