@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from math import log10
 
@@ -14,26 +15,51 @@ from pyspark.sql import functions as F
 
 from benchlake.llm import attention
 from benchlake.llm.language import held_out
-from benchlake.llm.packing import ByteTokenizer, tokenizer
+from benchlake.llm.packing import ByteTokenizer
 from benchlake.llm.simhash import LOWER
 from benchlake.llm.storage import read, stored
 from benchlake.llm.token_counts import model_file
 
 #: Words whose counts every task knows; a rarer one is less than one in as many of all words.
 FREQUENT = 200_000
+#: Transitions between subwords that the model holds, the most frequent ones; others share what is left.
+PAIRS = 1_000_000
 #: Times that the tasks' weights are averaged.
 ROUNDS = 4
 #: Windows to learn from at least; a smaller corpus is gone through up to PASSES times.
 ENOUGH, PASSES = 100_000, 16
 #: Windows worth a task of their own, and those mixed at a time.
 PER_TASK, MIXED = 20_000, 8192
-#: Different words that a worker counts before it starts afresh.
-REMEMBERED = 400_000
+#: Different words that a worker counts before it starts afresh, and whose subwords it remembers.
+COUNTED, REMEMBERED = 250_000, 100_000
+#: Longer words are encoded in parts of so many characters.
+LONG = 1000
 
 
-def subwords(encoder: ByteTokenizer, words: list[bytes]) -> list[int]:
-    """Subword ids of lower-cased words, each behind a space."""
-    return encoder.merges.encode_ordinary((b" " + b" ".join(words)).decode()) if words else []
+class Subwords:
+    """Subword ids of lower-cased words, each encoded alone behind a space; one more id ends a text."""
+
+    def __init__(self, vocabulary_file: bytes):
+        encoder = ByteTokenizer(vocabulary_file)
+        self.merges, self.end = encoder.merges, encoder.size - 1
+        self.known: dict[bytes, list[int]] = {}
+
+    def of(self, word: bytes) -> list[int]:
+        found = self.known.get(word)
+        if found is None:
+            text = " " + word.decode()
+            found = [i for at in range(0, len(text), LONG) for i in self.merges.encode_ordinary(text[at:at + LONG])]
+            if len(self.known) < REMEMBERED and len(word) < 50:
+                self.known[word] = found
+        return found
+
+    def text(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(chain(chain.from_iterable(map(self.of, words)), [self.end]), np.int32)
+
+
+@lru_cache(1)
+def subwords(vocabulary_file: bytes) -> Subwords:
+    return Subwords(vocabulary_file)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -47,7 +73,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for text in batch["text"]:
                 held.update(words_of(text.as_py()))
-                if len(held) > REMEMBERED:
+                if len(held) > COUNTED:
                     yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
                     held.clear()
         yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
@@ -55,35 +81,47 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_tokens(words: DataFrame, model: bytes) -> np.ndarray:
-    """How often each subword id occurs in counted words."""
+def transitions(words: DataFrame, vocabulary_file: bytes, n_texts: int) -> attention.Chain:
+    """Which subword follows which inside counted words, and which ones begin and end words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = tokenizer(model)
-        total = np.zeros(known.size)
+        known = subwords(vocabulary_file)
+        edge = known.end + 1  # stands before and after each word
         for batch in batches:
-            ids = [subwords(known, [w]) for w in batch["word"].to_pylist()]
-            times = np.repeat(batch["n"].to_numpy(), [len(i) for i in ids])
-            total += np.bincount(np.fromiter(chain.from_iterable(ids), np.int32, len(times)), times, known.size)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
-
-    rows = words.mapInArrow(run, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
-    counts = np.zeros(tokenizer(model).size)
-    counts[rows["id"].to_numpy()] = rows["n"].to_numpy()
-    return counts
-
-
-def training_windows(docs: DataFrame, model: bytes) -> DataFrame:
+            ids = [known.of(w) for w in batch["word"].to_pylist()]
+            sizes = np.array([len(i) + 1 for i in ids])
+            row = np.fromiter(chain([edge], chain.from_iterable([*i, edge] for i in ids)), np.int64)
+            pairs, label = np.unique(row[:-1] * (edge + 1) + row[1:], return_inverse=True)
+            times = np.bincount(label, np.repeat(batch["n"].to_numpy(), sizes))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs // (edge + 1)), pa.array(pairs % (edge + 1)), pa.array(times)], ["before", "after", "n"])
+
+    end = subwords(vocabulary_file).end
+    size, edge = end + 1, end + 1
+    counted = stored(words.mapInArrow(run, "before long, after long, n double").groupBy("before", "after").agg(F.sum("n").alias("n")), "transitions")
+
+    def by_token(rows: DataFrame, name: str) -> np.ndarray:
+        found = rows.groupBy(name).agg(F.sum("n").alias("n")).toArrow()  # at most the vocabulary
+        return np.bincount(found[name].to_numpy(), found["n"].to_numpy(), size)
+
+    inside = counted.where((F.col("before") != edge) & (F.col("after") != edge))
+    top = inside.orderBy(F.desc("n"), "before", "after").limit(PAIRS).toArrow()
+    starts, last, seen = (by_token(counted.where(which), name) for which, name in (
+        (F.col("before") == edge, "after"), (F.col("after") == edge, "before"), (F.col("before") != edge, "before")))
+    starts[end] += n_texts
+    seen[end] += n_texts
+    return attention.Chain((top["before"].to_numpy(), top["after"].to_numpy(), top["n"].to_numpy()), last, starts, seen)
+
+
+def training_windows(docs: DataFrame, vocabulary_file: bytes) -> DataFrame:
     """(part, n, ids): windows of ids in which every token of every text is to be predicted once, dealt evenly over ROUNDS parts."""
-    before = [-1] * (attention.WINDOW - attention.STRIDE + 1)
+    before = np.full(attention.WINDOW - attention.STRIDE + 1, -1, np.int32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, random = tokenizer(model), np.random.default_rng(0)
+        known, random = subwords(vocabulary_file), np.random.default_rng(0)
         for whole in batches:
             for start in range(0, len(whole), 200):
                 found = []
                 for text in whole["text"].slice(start, 200):
-                    ids = np.array([*before, *subwords(known, words_of(text.as_py())), known.size - 1], np.int32)
+                    ids = np.concatenate([before, known.text(words_of(text.as_py()))])
                     n = -(-(len(ids) - 1) // attention.WINDOW)
                     ids = np.pad(ids, (0, n * attention.WINDOW + 1 - len(ids)), constant_values=-1)
                     found.append(np.lib.stride_tricks.sliding_window_view(ids, attention.WINDOW + 1)[::attention.WINDOW])
@@ -95,14 +133,14 @@ def training_windows(docs: DataFrame, model: bytes) -> DataFrame:
     return stored(docs.select("text").mapInArrow(run, "part long, n long, ids binary"), "windows")
 
 
-def trained(windows: DataFrame, class_of: np.ndarray) -> dict[str, np.ndarray]:
+def trained(windows: DataFrame, follows: attention.Chain) -> dict[str, np.ndarray]:
     """Attention weights fitted on all windows.
 
     In every round each task learns from its own windows, beginning with the
     same weights, which are then averaged: an input's by how often each task saw
     it, the others by the tasks' windows.
     """
-    weights = attention.initial(len(class_of))
+    weights = attention.initial(follows.size)
     n = windows.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     if not n:
         return weights
@@ -111,16 +149,16 @@ def trained(windows: DataFrame, class_of: np.ndarray) -> dict[str, np.ndarray]:
     for round_ in range(ROUNDS):
         parts = [(round_ + i) % ROUNDS for i in range(min(passes, ROUNDS))]
         own = windows.where(F.col("part").isin(parts)).coalesce(max(1, n // PER_TASK))
-        for row in averaged(own, weights, class_of, times, 0.01 * (1 - round_ / ROUNDS)).collect():  # no more than the weights
+        for row in averaged(own, weights, follows, times, 0.01 * (1 - round_ / ROUNDS)).collect():  # no more than the weights
             at = np.frombuffer(row.at, np.int64)
             weights[row.name].reshape(-1, row.width)[at] = np.frombuffer(row.content, np.float32).reshape(-1, row.width)
     return weights
 
 
-def averaged(windows: DataFrame, weights: dict[str, np.ndarray], class_of: np.ndarray, times: int, rate: float) -> DataFrame:
+def averaged(windows: DataFrame, weights: dict[str, np.ndarray], follows: attention.Chain, times: int, rate: float) -> DataFrame:
     """(name, block, width, at, content): rows of weights after one round, averaged over its tasks."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = attention.Trainer({k: w.copy() for k, w in weights.items()}, class_of)
+        trainer = attention.Trainer({k: w.copy() for k, w in weights.items()}, follows)
         held, size, total = [], 0, 0
 
         def flush() -> None:
@@ -171,34 +209,34 @@ def score_texts(docs: DataFrame, vocabulary_file: bytes, training: DataFrame) ->
     counts plus one) and score (log10, the attention model over subwords).
     Texts are lower-cased (A-Z) and split at white space; a null or empty text
     is its end alone.  Repeated rows are scored alike; without training texts all
-    words are unknown.  All training words are counted, and the attention weights
-    are fitted on all training texts.
+    words are unknown.  All training words and the transitions between their
+    subwords are counted, and the attention weights are fitted on all training texts.
     """
     counts = stored(count_words(training), "word_counts")
     n_texts = training.count()
     all_, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, vocabulary = all_ + n_texts, distinct + (n_texts > 0)
-    token_counts = count_tokens(counts, vocabulary_file)
-    token_counts[-1] += n_texts
-    class_of, share = attention.classes(token_counts)
-    model = attention.Model(trained(training_windows(training, vocabulary_file), class_of), class_of, share)
+    follows = transitions(counts, vocabulary_file, n_texts)
+    model = attention.Model(trained(training_windows(training, vocabulary_file), follows), follows)
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = dict(zip(top["word"].to_pylist(), np.log10(top["n"].to_numpy() + 1.0).tolist(), strict=True))
     names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = tokenizer(vocabulary_file)
+        known = subwords(vocabulary_file)
         for whole in batches:
             for start in range(0, len(whole), 200):
                 batch = whole.slice(start, 200)
-                texts = [words_of(t.as_py()) for t in batch["text"]]
-                ids = [np.array([*subwords(known, words), known.size - 1], np.int32) for words in texts]
+                ids, sizes, common, rare = [], [], [], []
+                for text in batch["text"]:
+                    words = words_of(text.as_py())
+                    ids.append(known.text(words))
+                    sizes.append(len(words) + 1)
+                    common.append(sum(frequent.get(w, 0.0) for w in words))
+                    rare.append([w for w in words if w not in frequent])
                 scores = attention.score(model, np.concatenate(ids), np.array([len(i) for i in ids]))
-                found = [[frequent.get(w) for w in words] for words in texts]
-                rare = [[w for w, f in zip(words, fs, strict=True) if f is None] for words, fs in zip(texts, found, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c] for c in names), pa.array([len(w) + 1 for w in texts], pa.int64()),
-                     pa.array([sum(f for f in fs if f is not None) for fs in found], pa.float64()),
+                    [*(batch[c] for c in names), pa.array(sizes, pa.int64()), pa.array(common, pa.float64()),
                      pa.array(rare, pa.list_(pa.binary())), pa.array(scores)],
                     [*names, "n_tokens", "common", "rare", "score"])
 

@@ -165,38 +165,69 @@ def test_chats_are_read_back(spark):
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def chain_of(size, samples):
+    """Transitions of token sequences, each taken for one word."""
+    pairs = Counter((a, b) for row in samples.tolist() for a, b in zip(row, row[1:]))
+    before, after = np.array(list(pairs)).T
+    starts, last, seen = (np.bincount(ids.ravel(), minlength=size).astype(float) for ids in (samples[:, 0], samples[:, -1], samples))
+    return attention.Chain((before, after, np.array(list(pairs.values()), float)), last, starts, seen)
+
+
 def test_batched_scores_match_one_window_per_token():
     rng = np.random.default_rng(0)
-    classes, share = attention.classes(rng.integers(0, 50, 300))
     samples = rng.integers(0, 300, (64, attention.WINDOW + 1))
-    model = attention.Model(attention.train(classes, samples, epochs=2), classes, share)
+    chain = chain_of(300, samples)
+    model = attention.Model(attention.train(chain, samples, epochs=2), chain)
     sizes = np.array([1, 15, 16, 17, 33, 50])
     ids = rng.integers(0, 300, sizes.sum())
+    every = np.arange(300)
     want = []
     for text in np.split(ids, np.cumsum(sizes)[:-1]):
         total = 0.0
         for i, token in enumerate(text):
             first = i - i % attention.STRIDE - (attention.WINDOW - attention.STRIDE + 1)
-            seen = [text[j] if j >= 0 else len(classes) for j in range(first, i)]
-            window = np.array([seen + [len(classes)] * (attention.WINDOW - len(seen))])
+            seen = [text[j] if j >= 0 else 300 for j in range(first, i)]
+            window = np.array([seen + [300] * (attention.WINDOW - len(seen))])
             h = attention.forward(model.weights, window)[-1][0, len(seen) - 1]
-            p = attention.softmax(h @ model.weights["out"] + model.weights["bias"])
-            total += np.log10(p[classes[token]]) + share[token]
+            p = np.exp(h @ model.weights["out"])[chain.class_of] * chain.probability(np.full(300, seen[-1]), every)
+            total += np.log10(p[token] / p.sum())
         want.append(total)
     assert np.allclose(attention.score(model, ids, sizes), want, rtol=1e-4)
-    assert np.isclose((10 ** share).sum(), attention.CLASSES)  # every class shares out one
 
 
-def test_rare_tokens_of_one_class_are_told_apart():
-    rng = np.random.default_rng(1)
-    classes, share = attention.classes(np.r_[np.full(200, 1000), np.full(800, 1)])
-    rare = np.flatnonzero(classes == classes[-1])[:2]
-    samples = rng.integers(0, 2, (600, attention.WINDOW + 1))
-    samples[:, ::2] = rare[samples[:, ::2]]  # each is followed by a token of its own
-    samples[:, 1::2] = np.searchsorted(rare, samples[:, :-1:2])
-    model = attention.Model(attention.train(classes, samples), classes, share)
-    right, wrong = (attention.score(model, np.array([rare[0], n]), np.array([2]))[0] for n in (0, 1))
-    assert right > wrong + 1
+def test_transitions_are_probabilities():
+    chain = chain_of(300, np.random.default_rng(0).integers(0, 200, (64, 9)))
+    every = np.arange(300)
+    for before in (0, 250, 300):  # seen, never seen, outside a text
+        p = chain.probability(np.full(300, before), every)
+        assert (p > 0).all() and np.isclose(p.sum(), 1, atol=1e-5)
+        assert np.allclose(np.bincount(chain.class_of, p, attention.CLASSES), chain.prior[before], atol=1e-5)
+
+
+def test_gradients_match_small_steps():
+    rng = np.random.default_rng(3)
+    samples = rng.integers(0, 40, (3, attention.WINDOW + 1))
+    chain = chain_of(40, samples)
+    weights = {n: (rng.standard_normal(w.shape) * 0.3).astype(np.float64) for n, w in attention.initial(40).items()}
+    targets = chain.class_of[samples[:, 1:]]
+    targets[0, 20:] = -1
+
+    def loss():
+        h = attention.forward(weights, samples[:, :-1])[-1]
+        p = np.exp(h @ weights["out"]) * chain.prior[samples[:, :-1]]
+        own = np.take_along_axis(p, np.maximum(targets, 0)[..., None], 2)[..., 0] / p.sum(-1)
+        return -np.log(own[targets >= 0]).mean()
+
+    ids, found = attention.gradients(weights, chain.prior, samples[:, :-1], targets)
+    for name, g in found.items():
+        at = (ids[2], 5) if name == "token" else (1, 5)
+        before = weights[name][at]
+        weights[name][at] = before + 1e-4
+        up = loss()
+        weights[name][at] = before - 1e-4
+        slope = (up - loss()) / 2e-4
+        weights[name][at] = before
+        assert np.isclose(g[2, 5] if name == "token" else g[at], slope, rtol=1e-2, atol=1e-6), name
 
 
 def test_every_token_is_learned_in_several_tasks(spark, monkeypatch):
@@ -206,15 +237,28 @@ def test_every_token_is_learned_in_several_tasks(spark, monkeypatch):
     docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(4)
     model = model_file("byte_bpe_50k.json")
     windows = scoring.training_windows(docs, model)
-    known = scoring.tokenizer(model)
+    known = scoring.subwords(model)
     targets = Counter(i for r in windows.collect() for w in np.frombuffer(r.ids, np.int32).reshape(-1, attention.WINDOW + 1) for i in w[1:].tolist() if i >= 0)
-    assert targets == Counter(i for t in texts for i in [*scoring.subwords(known, scoring.words_of(t)), known.size - 1])
-    counts = np.bincount(list(targets), list(targets.values()), known.size)
-    classes, share = attention.classes(counts)
-    fitted = attention.Model(scoring.trained(windows, classes), classes, share)
-    ids = np.array(scoring.subwords(known, [b"the", b"cat"] * 20))
-    start = attention.Model(attention.initial(known.size), classes, share)
-    assert attention.score(fitted, ids, np.array([len(ids)]))[0] > attention.score(start, ids, np.array([len(ids)]))[0] + 20
+    assert targets == Counter(i for t in texts for i in known.text(scoring.words_of(t)).tolist())
+    follows = scoring.transitions(scoring.count_words(docs), model, len(texts))
+    fitted = attention.Model(scoring.trained(windows, follows), follows)
+    ids = known.text([b"the", b"cat"] * 20)
+    start = attention.Model(attention.initial(follows.size), follows)
+    assert attention.score(fitted, ids, np.array([len(ids)]))[0] > attention.score(start, ids, np.array([len(ids)]))[0] + 5
+
+
+def test_context_tells_more_than_word_counts(spark, data_root):
+    """On texts learned from, and on texts kept from learning whose words are mostly known."""
+    got = scoring.document_scores(spark, f"{data_root}/sf0.1").toPandas()
+    for rows in (got[~got.held_out], got[got.held_out & (got.n_known >= 0.85 * got.n_tokens)]):
+        assert len(rows) and rows.score.sum() > rows.base_score.sum()
+
+
+def test_long_words_and_blanks_are_scored(spark):
+    texts = ["a" * 100_000, "\u00a0" * 1_200_000 + "b", "a b"]  # made-up extremes
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = scoring.score_texts(docs, model_file("byte_bpe_50k.json"), docs).toPandas().sort_values("doc_id")
+    assert list(got.n_tokens) == [2, 2, 3] and np.isfinite(got.score).all()
 
 
 def test_scores(spark, monkeypatch):
