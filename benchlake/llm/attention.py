@@ -34,6 +34,7 @@ class Chain:
     """
 
     def __init__(self, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], last: np.ndarray, starts: np.ndarray, seen: np.ndarray):
+        self.counts = pairs, last, starts, seen
         before, after, times = pairs
         self.size = len(seen)
         self.keys = before.astype(np.int64) * self.size + after
@@ -52,6 +53,10 @@ class Chain:
         for part, of in ((self.end, self.starts), (self.other, self.usual)):
             self.prior += part[:, None] * np.bincount(self.class_of, of, CLASSES).astype(np.float32)
 
+    def __reduce__(self):
+        """Tasks are sent the counts, a tenth of the tables made from them."""
+        return Chain, self.counts
+
     def probability(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         key = before.astype(np.int64) * self.size + after
         at = np.searchsorted(self.keys, key)

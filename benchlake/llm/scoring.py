@@ -30,31 +30,28 @@ ROUNDS = 4
 ENOUGH, PASSES = 100_000, 16
 #: Windows worth a task of their own, and those mixed at a time.
 PER_TASK, MIXED = 20_000, 8192
-#: Different words that a worker counts before it starts afresh, and whose subwords it remembers.
-COUNTED, REMEMBERED = 250_000, 100_000
-#: Longer words are encoded in parts of so many characters.
-LONG = 1000
+#: Different words that a worker counts before it starts afresh.
+COUNTED = 250_000
+#: Longer words are encoded in parts of so many characters; other words of a text so many together.
+LONG, TOGETHER = 1000, 50_000
 
 
 class Subwords:
-    """Subword ids of lower-cased words, each encoded alone behind a space; one more id ends a text."""
+    """Subword ids of lower-cased words, each behind a space; one more id ends a text."""
 
     def __init__(self, vocabulary_file: bytes):
         encoder = ByteTokenizer(vocabulary_file)
         self.merges, self.end = encoder.merges, encoder.size - 1
-        self.known: dict[bytes, list[int]] = {}
 
     def of(self, word: bytes) -> list[int]:
-        found = self.known.get(word)
-        if found is None:
-            text = " " + word.decode()
-            found = [i for at in range(0, len(text), LONG) for i in self.merges.encode_ordinary(text[at:at + LONG])]
-            if len(self.known) < REMEMBERED and len(word) < 50:
-                self.known[word] = found
-        return found
+        text = " " + word.decode()
+        return [i for at in range(0, len(text), LONG) for i in self.merges.encode_ordinary(text[at:at + LONG])]
 
     def text(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(chain(chain.from_iterable(map(self.of, words)), [self.end]), np.int32)
+        if max(map(len, words), default=0) > LONG:
+            return np.fromiter(chain(chain.from_iterable(map(self.of, words)), [self.end]), np.int32)
+        parts = [self.merges.encode_to_numpy((b" " + b" ".join(words[at:at + TOGETHER])).decode()) for at in range(0, len(words), TOGETHER)]
+        return np.concatenate([*parts, [self.end]]).astype(np.int32)
 
 
 @lru_cache(1)
@@ -108,7 +105,7 @@ def transitions(words: DataFrame, vocabulary_file: bytes, n_texts: int) -> atten
         (F.col("before") == edge, "after"), (F.col("after") == edge, "before"), (F.col("before") != edge, "before")))
     starts[end] += n_texts
     seen[end] += n_texts
-    return attention.Chain((top["before"].to_numpy(), top["after"].to_numpy(), top["n"].to_numpy()), last, starts, seen)
+    return attention.Chain((top["before"].to_numpy().astype(np.int32), top["after"].to_numpy().astype(np.int32), top["n"].to_numpy()), last, starts, seen)
 
 
 def training_windows(docs: DataFrame, vocabulary_file: bytes) -> DataFrame:
