@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from benchlake.functions import docs
 from benchlake.functions.settings import KERNEL_COLUMNS, OPTIONS, SCHEDULER
+from benchlake.llm.storage import stored
 from benchlake.operators.joins import broadcast_if_small
 from benchlake.plans.experiments import plan_valid_grid
 from benchlake.plans.runs import accepted_rows, accepted_runs
@@ -150,10 +151,11 @@ def outliers(runs: DataFrame, min_runs: int = 5, z_limit: float = 3.0) -> DataFr
     """Runs whose IOPS is more than ``z_limit`` deviations from their group's mean.
 
     A group is the machine, disk, workload and the ten settings (nulls equal).
-    Group statistics are an aggregate joined back null-safely.
+    Group statistics are an aggregate joined back null-safely.  The measures are
+    stored first, so that each document is read once.
     """
     keys = [*GROUP, *KERNEL_COLUMNS]
-    t = with_totals(runs).select("run_id", "total_iops", *keys)
+    t = stored(with_totals(runs).select("run_id", "total_iops", *keys), "run_iops")
     stats = t.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("group_runs"), F.avg("total_iops").alias("group_mean"),
         F.stddev_samp("total_iops").alias("group_stddev"),
@@ -351,9 +353,9 @@ def sessionize(events: DataFrame, by: str, ts: str, tie: str, gap_seconds: int)
 
 
 def sweep_sessions_of(runs: DataFrame, gap_hours: int = 6) -> DataFrame:
-    timed = runs.withColumn("finished_at", docs.finished_at(docs.parsed("data"))).filter(
-        F.col("finished_at").isNotNull())
-    return sessionize(timed, "host", "finished_at", "run_id", gap_hours * 3600)
+    """Sessions of each host's runs; the times are stored first, so that each document is read once."""
+    timed = stored(runs.select("host", "run_id", docs.finished_at(docs.parsed("data")).alias("finished_at")), "run_times")
+    return sessionize(timed.filter(F.col("finished_at").isNotNull()), "host", "finished_at", "run_id", gap_hours * 3600)
 
 
 def sweep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,9 +387,13 @@ def predict_iops(runs: DataFrame, cutoff: str = "2026-01-01", min_support: int =
     in ``BACKOFF`` the training runs give a per-group geometric mean (an
     aggregate); a later run takes the most specific group with at least
     ``min_support`` training runs.  Training is a handful of aggregations and
-    joins, deterministic and distributed.
+    joins, deterministic and distributed, over measures that are stored first, so
+    that each document is read once.
     """
-    t = with_totals(runs).withColumn("finished_at", docs.finished_at(docs.parsed("data")))
+    v = F.col("_document")
+    t = stored(runs.withColumn("_document", docs.parsed("data")).select(
+        "run_id", docs.side_sum(v, "iops", "double").alias("total_iops"), docs.finished_at(v).alias("finished_at"),
+        *GROUP, *KERNEL_COLUMNS), "run_measures")
     t = t.filter(F.col("finished_at").isNotNull())
     cut_ms = int(_dt.datetime.fromisoformat(cutoff).replace(tzinfo=_dt.timezone.utc).timestamp() * 1000)
     cut = F.timestamp_millis(F.lit(cut_ms))

@@ -15,6 +15,7 @@ from benchlake.streaming.jobs import row_digest
     ('{"a":1}', True), ('[1, {"b":[]}]', True), ("3", True), ('{"a":1,"a":2}', True), ('{"a":{"b":1}} ', True),
     ('{"a":1} xyz', False), ('{"a":1', False), ("1,2", False), ('1,"e":2', False), ("", False), ("  ", False), (None, False),
     ('{"a":1}{"b":2}', False), ("{a}", False),
+    ('{"12":1,"7" :2}', True), ('{"a\\"12":1}', True), ('{"12":01}', False), ('{"a"12":1}', False), ('["12":1]', False), ('{"12":1,}', False),
 ])
 def test_only_one_whole_json_value_is_valid(spark, text, valid):
     row = spark.createDataFrame([(text,)], "data string").select(valid_document().alias("v")).first()
