@@ -29,3 +29,9 @@ def test_predictions_read_each_document_once(runs):
     rows = found.orderBy("run_id").collect()
     assert [r.run_id for r in rows] == list(range(10, 20)) and rows[-1].total_iops == 900
     assert all(r.predicted_iops == pytest.approx((101 * 102) ** 0.5 - 1) for r in rows)
+
+
+def test_sessions_read_each_document_once(runs):
+    found = analysis.sweep_sessions_of(runs)
+    assert not reads_documents(found)
+    assert [(r.session_no, r.runs) for r in found.orderBy("session_no").collect()] == [(i, 1) for i in range(1, 21)]
