@@ -35,3 +35,9 @@ def test_sessions_read_each_document_once(runs):
     found = analysis.sweep_sessions_of(runs)
     assert not reads_documents(found)
     assert [(r.session_no, r.runs) for r in found.orderBy("session_no").collect()] == [(i, 1) for i in range(1, 21)]
+
+
+def test_outliers_read_each_document_once(runs):
+    found = analysis.outliers(runs)
+    assert not reads_documents(found)
+    assert [(r.run_id, r.total_iops, r.group_runs) for r in found.collect()] == [(19, 900.0, 20)]
