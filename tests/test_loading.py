@@ -53,6 +53,19 @@ def test_result_files_load_once_and_alike_as_a_stream(spark, scratch):
     assert all(p.stat().st_mtime_ns == t for p, t in written.items())
 
 
+def test_result_files_of_several_folders_load_once(spark, scratch):
+    for i, (name, text) in enumerate(FILES.items()):
+        Path(scratch, "inbox", str(i % 2)).mkdir(parents=True, exist_ok=True)
+        Path(scratch, "inbox", str(i % 2), name).write_text(text)
+    targets = {f"{scratch}/inbox/{i}": f"{scratch}/out/{i}" for i in range(2)}
+    assert by_name(result_files.load_result_folders(spark, targets)) == {n: (ROWS[n], FILES[n]) for n in FILES}
+    Path(scratch, "inbox", "1", "late-1.json").write_text("{}")
+    written = set(Path(scratch, "out").rglob("*.parquet"))
+    assert len(by_name(result_files.load_result_folders(spark, targets))) == len(FILES) + 1
+    assert {p.parts[-4] for p in set(Path(scratch, "out").rglob("*.parquet")) - written} == {"1"}
+    assert spark.conf.get(result_files.REPEATED_NAMES, "false") == "false"
+
+
 def test_settings_csv_in_either_spelling(spark, scratch):
     Path(scratch, "sheet.csv").write_text(
         "disk_size_gb,vm_disk,VM-instance-type,vm_cpus,rotational,kernel_max_sectors_kb,disk_kernel_queue_depth,disk_kernel_read_ahead_kb,"
