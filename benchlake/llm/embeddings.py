@@ -5,8 +5,8 @@ walked together: a pair of balls too far apart for any link is dropped, a pair
 so close that everything in it links is counted whole, and the rest is split.
 Most pairs are dropped by the distance of their centres along a few leading
 directions, which is never more than the true one.
-Vectors are dealt into blocks of neighbours of even size, and each pair of
-blocks that may hold links is one small task.
+Vectors are dealt into blocks of neighbours of even size, and each block into
+small balls.  A vector is only sent to blocks with a ball that may hold links of its own.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from benchlake.llm.storage import read, stored
 BLOCK, LEAST, MOST = 4096, 16, 4096
 #: Rows sampled to order the blocks by.
 PIVOTS = 512
+#: Reach of the balls whose centres decide which blocks a vector is sent to, and how many centres a task compares with as many.
+NEAR, CENTERS = 0.2, 16_384
 #: Balls of at most this size are compared vector by vector.
 SMALL = 64
 #: Pairs of vectors compared at a time.
@@ -201,6 +203,45 @@ def _blocks(rows: DataFrame) -> tuple[DataFrame, int]:
     return near.select("row", "v", F.least(F.floor(place * blocks / total), F.lit(blocks - 1)).cast("int").alias("block")), blocks
 
 
+def meetings(placed: DataFrame, blocks: int, far: float) -> DataFrame:
+    """(block, ball, other): the other blocks with a ball whose vectors may lie within ``far`` of this ball's.
+
+    Only centres are compared, all with all: each pair of CENTERS of them is one task.
+    """
+    centers = placed.where("radius is not null")
+    shares = max(1, ceil(centers.count() / CENTERS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            v = pa.array([np.frombuffer(x, np.float64).astype(np.float32).tobytes() for x in batch["v"].to_pylist()], pa.binary())
+            share = batch["block"].to_numpy().astype(np.int64) * shares // blocks
+            for with_ in range(shares):
+                pair = np.minimum(share, with_) * shares + np.maximum(share, with_)
+                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(share <= with_), batch["block"], batch["ball"], batch["radius"], v],
+                                                 ["pair", "first", "block", "ball", "radius", "v"])
+
+    def meet(key: tuple[pa.Scalar, ...], t: pa.Table) -> pa.Table:
+        block, ball, radius = (t[c].to_numpy() for c in ("block", "ball", "radius"))
+        v = np.stack([np.frombuffer(x, np.float32) for x in t["v"].to_pylist()])
+        low, high = divmod(key[0].as_py(), shares)
+        first = t["first"].to_numpy(zero_copy_only=False)
+        left, right = np.flatnonzero(first), np.arange(len(t)) if low == high else np.flatnonzero(~first)
+        found = [np.zeros((0, 2), np.int64)]
+        for start in range(0, len(left) if len(right) else 0, 256):
+            some = left[start:start + 256]
+            i, j = near_rows(v[some], v[right], radius[some].max() + radius[right].max() + far + SLACK)
+            i, j = some[i], right[j]
+            apart = block[i] != block[j]
+            i, j = i[apart], j[apart]
+            found += [np.unique(np.c_[x, block[y]], axis=0) for x, y in ((i, j), (j, i)) if len(x)]
+        at, other = np.unique(np.concatenate(found), axis=0).T
+        return pa.table({"block": block[at], "ball": ball[at], "other": other.astype(np.int32)})
+
+    return stored(centers.select("block", "ball", "radius", "v").mapInArrow(
+        deal, "pair long, first boolean, block int, ball int, radius double, v binary").groupBy("pair").applyInArrow(
+        meet, "block int, ball int, other int"), "meetings")
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Link vectors with at least this cosine, whatever else their rows say.
 
@@ -216,31 +257,19 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.col("vec_id").isNotNull().alias("kept"))
     placed, blocks = _blocks(valid)
-    placed = stored(placed, "blocks")
 
-    def ball(key: tuple[pa.Scalar, ...], t: pa.Table) -> pa.Table:
-        v = unit_vectors(t["v"])
-        center = v.sum(0)
-        center /= max(np.linalg.norm(center), 1e-300)
-        if not np.isfinite(center).all() or not center.any():
-            center = v[0]
-        return pa.table({"block": [key[0].as_py()], "center": [center.tobytes()], "radius": [float(distances(center[None], v).max())]})
+    def cover(key: tuple[pa.Scalar, ...], t: pa.Table) -> pa.Table:
+        """Adds each vector's small ball in its block; the centre has the ball's radius."""
+        v, ball, radius = unit_vectors(t["v"]), np.zeros(len(t), np.int32), np.full(len(t), np.nan)
+        for i, part in enumerate(Ball(v, np.arange(len(v)), 0, 2 * NEAR).split(v)):
+            ball[part.members], radius[part.center] = i, part.radius
+        return t.append_column("ball", pa.array(ball)).append_column("radius", pa.array(radius, from_pandas=True))
 
-    balls = placed.groupBy("block").applyInArrow(ball, "block long, center binary, radius double").toArrow()  # at most MOST
-    at, centers, radii = balls["block"].to_numpy(), unit_vectors(balls["center"]), balls["radius"].to_numpy()
-    far = sqrt(2 - 2 * cosine) + SLACK
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each vector to every pair of its block and one that it may link with, or whose vectors may."""
-        for whole in batches:
-            for start in range(0, len(whole), 1024):
-                batch = whole.slice(start, 1024)
-                own = batch["block"].to_numpy()
-                i, j = np.nonzero((distances(unit_vectors(batch["v"]), centers) <= radii + far) | (own[:, None] == at))
-                low, high = np.minimum(own[i], at[j]), np.maximum(own[i], at[j])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(low.astype(np.int64) * blocks + high), batch["row"].take(pa.array(i)),
-                     pa.array(own[i] == low), batch["v"].take(pa.array(i))], ["pair", "row", "first", "v"])
+    placed = stored(placed.groupBy("block").applyInArrow(cover, "row long, v binary, block int, ball int, radius double"), "blocks")
+    own = placed.select((F.col("block") * F.lit(blocks + 1).cast("long")).alias("pair"), "row", F.lit(True).alias("first"), "v")
+    other = placed.join(meetings(placed, blocks, sqrt(2 - 2 * cosine)), ["block", "ball"]).select(
+        (F.least("block", "other") * F.lit(blocks).cast("long") + F.greatest("block", "other")).alias("pair"), "row",
+        (F.col("block") < F.col("other")).alias("first"), "v")
 
     def link(key: tuple[pa.Scalar, ...], t: pa.Table) -> pa.Table:
         v, row, first = unit_vectors(t["v"]), t["row"].to_numpy(), t["first"].to_numpy(zero_copy_only=False)
@@ -260,8 +289,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         ids, n = ids[n > 0], n[n > 0]
         return pa.table({"row": ids, "n": n, "root": np.array([roots.get(r, r) for r in ids.tolist()], np.int64)})
 
-    dealt = placed.mapInArrow(deal, "pair long, row long, first boolean, v binary")
-    links = stored(dealt.groupBy("pair").applyInArrow(link, "row long, n long, root long"), "vector_links")
+    links = stored(own.union(other).groupBy("pair").applyInArrow(link, "row long, n long, root long"), "vector_links")
     counts = stored(links.groupBy("row").agg(F.sum("n").alias("n_links")), "link_counts")
     roots = connected_components(links.select(F.col("row").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "row")
     named = stored(rows.select("row", "vec_id").join(roots, "row", "left").join(counts, "row", "left")

@@ -74,6 +74,13 @@ def test_all_close_fingerprints_are_linked(lead):
     assert reach(len(fps), linked) == reach(len(fps), near)
 
 
+def test_only_blocks_with_near_balls_meet(spark):
+    balls = [(0, 0, [1.0, 0.0, 0.0]), (1, 0, [0.96, 0.28, 0.0]), (1, 1, [0.0, 1.0, 0.0]), (2, 0, [0.0, 0.0, 1.0])]
+    placed = spark.createDataFrame([(i, bytearray(np.array(v).tobytes()), block, ball, 0.1) for i, (block, ball, v) in enumerate(balls)],
+                                   "row long, v binary, block int, ball int, radius double")
+    assert sorted(map(tuple, embeddings.meetings(placed, 3, 0.3).collect())) == [(0, 0, 1), (1, 0, 0)]
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     centers = rng.standard_normal((30, 8))
