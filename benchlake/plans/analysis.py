@@ -359,8 +359,12 @@ def sweep_sessions_of(runs: DataFrame, gap_hours: int = 6) -> DataFrame:
 
 
 def sweep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's accepted runs split into sweep sessions separated by idle gaps."""
-    return sweep_sessions_of(accepted_runs(spark, data_dir))
+    """Each host's accepted runs split into sweep sessions separated by idle gaps.
+
+    Ids only order runs that finished at the same time, whose order no session
+    depends on, so any distinct numbers do and no document is sorted.
+    """
+    return sweep_sessions_of(accepted_rows(spark, data_dir).withColumn("run_id", F.monotonically_increasing_id()))
 
 
 # ---------------------------------------------------------------------------

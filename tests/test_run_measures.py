@@ -6,6 +6,7 @@ import pytest
 
 from benchlake.functions.settings import KERNEL_COLUMNS, SETTINGS
 from benchlake.plans import analysis
+from benchlake.plans import runs as run_plans
 
 CUT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp()
 
@@ -37,6 +38,12 @@ def test_sessions_read_each_document_once(runs):
     assert [(r.session_no, r.runs) for r in found.orderBy("session_no").collect()] == [(i, 1) for i in range(1, 21)]
 
 
+def test_sessions_sort_no_documents_for_ids(spark, sf0001, monkeypatch):
+    numbered = analysis.sweep_sessions_of(analysis.accepted_runs(spark, sf0001)).collect()
+    monkeypatch.setattr(run_plans, "number_runs", None)
+    assert sorted(analysis.sweep_sessions(spark, sf0001).collect()) == sorted(numbered) != []
+
+
 def test_outliers_read_each_document_once(runs):
     found = analysis.outliers(runs)
     assert not reads_documents(found)
