@@ -28,8 +28,9 @@ LENGTH, PART = 200, 64
 FILTER_BITS = 1 << 27
 #: Segments of one name that a task may hold.
 COMMON = 2000
-#: Bytes of text hashed, and of segments sorted, at a time.
-BLOCK, SORTED = 1 << 21, 1 << 17
+#: Bytes of text hashed, and of segments sorted, at a time.  Hashing takes about 60 bytes of
+#: memory for each; those of a small block stay in a core's cache.
+BLOCK, SORTED = 1 << 18, 1 << 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,25 +62,31 @@ def sliding(best: np.ufunc, a: np.ndarray, span: int) -> np.ndarray:
     return best(a[:len(a) - (span - width)], a[span - width:])
 
 
-def names_within_reach(texts: list[bytes]) -> np.ndarray:
-    """Names that two parts near each other bear, so that one segment may repeat itself."""
+def part_hashes(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """The joined texts, the hash of each part, and the name of each passage: the smallest hash in it."""
     joined = b"".join(texts)
     if len(joined) < LENGTH:
+        return joined, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    part = window_hashes(np.frombuffer(joined, np.uint8), PART)
+    return joined, part, sliding(np.minimum, part, LENGTH - PART + 1)
+
+
+def names_within_reach(part: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Names that two parts near each other bear, so that one segment may repeat itself."""
+    if not len(low):
         return np.zeros(0, np.int64)
-    part, span = window_hashes(np.frombuffer(joined, np.uint8), PART), LENGTH - PART + 1
-    low = np.pad(sliding(np.minimum, part, span), span - 1)
+    span = LENGTH - PART + 1
+    low = np.pad(low, span - 1)
     at = np.flatnonzero(sliding(np.maximum, low, span) == part)  # parts that name a passage
     near = (part[at[1:]] == part[at[:-1]]) & (np.diff(at) <= span)
     return np.unique(part[at[1:]][near]).view(np.int64)
 
 
-def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
-    """Runs of passages with one name: (text number, start in the joined texts, passages, name), and the joined texts."""
-    joined = b"".join(texts)
-    none = np.zeros(0, np.int64)
-    if len(joined) < LENGTH:
-        return none, none, none, none, joined
-    low = sliding(np.minimum, window_hashes(np.frombuffer(joined, np.uint8), PART), LENGTH - PART + 1)
+def segments(texts: list[bytes], low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of passages with one name: (text number, start in the joined texts, passages, name)."""
+    if not len(low):
+        none = np.zeros(0, np.int64)
+        return none, none, none, none
     ends = np.cumsum([len(t) for t in texts])
     starts = ends - [len(t) for t in texts]
     edge = np.zeros(len(low) + 1, np.int8)  # passages that lie within one text
@@ -92,7 +99,7 @@ def segments(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     first = np.flatnonzero(new)
     owner = np.searchsorted(ends, first, side="right")
     after = np.minimum(np.r_[first[1:], len(low)], ends[owner] - LENGTH + 1)
-    return owner, first, after - first, low[first].view(np.int64), joined
+    return owner, first, after - first, low[first].view(np.int64)
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
@@ -113,9 +120,10 @@ def repeated_names(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in _blocks(batch):
-                _, first, n, name, joined = segments(texts)
+                joined, part, low = part_hashes(texts)
+                _, first, n, name = segments(texts, low)
                 yield pa.RecordBatch.from_arrays([pa.array(name), _digests(joined, first, n)], ["name", "digest"])
-                own = names_within_reach(texts)
+                own = names_within_reach(part, low)
                 for other in (0, 1):  # two digests: such a name repeats, and its text must be looked at
                     yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(np.full(len(own), other))], ["name", "digest"])
 
@@ -187,7 +195,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, texts in _blocks(batch):
-                owner, first, n, name, joined = segments(texts)
+                joined, _, low = part_hashes(texts)
+                owner, first, n, name = segments(texts, low)
                 hit = _passes(any_, name)
                 owner, first, n, name = owner[hit], first[hit], n[hit], name[hit]
                 start = first - np.r_[0, np.cumsum([len(t) for t in texts])][owner]

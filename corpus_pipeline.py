@@ -17,8 +17,9 @@ from benchlake.llm.token_counts import model_file
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter, and those unlike every language that ``lang`` names."""
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").cast("string"))
-    return language.predict(whole, language.train(docs)).where("accepted").select("doc.*")
+    rest = [c for c in docs.columns if c != "text"]  # a text is sent to the model once, not inside its row too
+    judged = language.predict(docs.select(F.struct(*rest).alias("rest"), F.col("text").cast("string")), language.train(docs))
+    return judged.where("accepted").select(*[F.col(c if c == "text" else f"rest.`{c}`").cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 
 
 def usual_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

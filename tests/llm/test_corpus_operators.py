@@ -2,10 +2,12 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -130,6 +132,17 @@ def test_repeated_passages(spark, monkeypatch, common):
         assert (row.n_bytes, row.n_removed, row.n_spans) == (len(d), gone.sum(), (np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
 
 
+def test_naming_passages_takes_little_memory():
+    batch = pa.record_batch({"text": pa.array([random.randbytes(4000) for _ in range(2000)])})
+    tracemalloc.start()
+    for _, texts in repeats._blocks(batch):
+        _, _, low = repeats.part_hashes(texts)
+        repeats.segments(texts, low)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+
+
 def test_repeats_of_every_period_within_one_text(spark):
     random.seed(5)
     texts = ["".join(random.choices("abcdefghij", k=period - 1) + ["\n"]) * 4 for period in (72, 73, 100, *range(134, 141), 200)]
