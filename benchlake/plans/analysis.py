@@ -19,7 +19,7 @@ from benchlake.functions.settings import KERNEL_COLUMNS, OPTIONS, SCHEDULER
 from benchlake.llm.storage import stored
 from benchlake.operators.joins import broadcast_if_small
 from benchlake.plans.experiments import plan_valid_grid
-from benchlake.plans.runs import accepted_rows, accepted_runs
+from benchlake.plans.runs import accepted_rows, accepted_runs, number_measured
 from benchlake.sources.tables import Tables, read_table
 
 GROUP = ["vm_id", "disk_id", "workload_id", "workload_size"]
@@ -74,12 +74,19 @@ def flatten_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_totals(runs: DataFrame) -> DataFrame:
-    """Add ``total_iops`` (IOPS over both sides of all jobs) and ``total_bw_kib_s``."""
+    """Add ``total_iops`` (IOPS over both sides of all jobs) and ``total_bw_kib_s``, unless they are there."""
+    if "total_iops" in runs.columns:
+        return runs
     v = docs.parsed("data")
     return runs.withColumn("total_iops", docs.side_sum(v, "iops", "double")).withColumn(
         "total_bw_kib_s", docs.side_sum(v, "bw", "double"))
 
 
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted runs with their ids, and totals in place of their documents, which are read once and not sorted."""
+    return number_measured(stored(with_totals(accepted_rows(spark, data_dir)), "run_totals"))
+
+
 # ---------------------------------------------------------------------------
 # Settings against achieved IOPS
 # ---------------------------------------------------------------------------
@@ -118,7 +125,7 @@ def best_settings_of(runs: DataFrame, k: int = 3) -> DataFrame:
 
 def best_settings(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The best ``k`` setting combinations by mean IOPS per machine, disk and workload."""
-    return best_settings_of(accepted_runs(spark, data_dir), k)
+    return best_settings_of(run_totals(spark, data_dir), k)
 
 
 def utilization(runs: DataFrame, machines: DataFrame, disks: DataFrame) -> DataFrame:
@@ -144,7 +151,7 @@ def utilization(runs: DataFrame, machines: DataFrame, disks: DataFrame) -> DataF
 def limit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted run's IOPS and throughput against its machine and disk limits."""
     t = Tables(spark, data_dir)
-    return utilization(accepted_runs(spark, data_dir), t["machine_types"], t["disk_tiers"])
+    return utilization(run_totals(spark, data_dir), t["machine_types"], t["disk_tiers"])
 
 
 def outliers(runs: DataFrame, min_runs: int = 5, z_limit: float = 3.0) -> DataFrame:
@@ -169,7 +176,7 @@ def outliers(runs: DataFrame, min_runs: int = 5, z_limit: float = 3.0) -> DataFr
 
 def run_metric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted runs whose IOPS lies far from runs with the same machine, disk, workload, settings."""
-    return outliers(accepted_runs(spark, data_dir))
+    return outliers(run_totals(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------

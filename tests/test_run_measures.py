@@ -48,3 +48,21 @@ def test_outliers_read_each_document_once(runs):
     found = analysis.outliers(runs)
     assert not reads_documents(found)
     assert [(r.run_id, r.total_iops, r.group_runs) for r in found.collect()] == [(19, 900.0, 20)]
+
+
+def test_totals_sort_no_documents_for_ids(spark, sf0001, monkeypatch):
+    numbered = analysis.accepted_runs(spark, sf0001)
+    want = [sorted(f(numbered).collect()) for f in (analysis.outliers, analysis.best_settings_of)]
+    monkeypatch.setattr(run_plans, "number_runs", None)
+    assert [sorted(f(spark, sf0001).collect()) for f in (analysis.run_metric_outliers, analysis.best_settings)] == want
+
+
+def test_only_documents_that_share_an_arrival_order_ids(spark):
+    """Made up for the test: equal arrivals and names, also null ones, are told apart by their documents."""
+    day = dt.datetime(2026, 1, 1)
+    rows = [(day, "b", "1"), (day, "a", "3"), (day, "a", "2"), (None, None, "5"), (None, None, "4"), (day + dt.timedelta(1), "a", "0")]
+    runs = spark.createDataFrame([(*r, r[2]) for r in rows], "arrived_at timestamp, result_file string, data string, mark string")
+    assert [r.mark for r in run_plans.number_measured(runs).orderBy("run_id").collect()] == ["4", "5", "2", "3", "1", "0"]
+    alone = run_plans.number_measured(runs.filter("mark in ('0', '1', '3')"))
+    assert alone.columns == ["arrived_at", "result_file", "mark", "run_id"]
+    assert [r.mark for r in alone.orderBy("run_id").collect()] == ["3", "1", "0"]
