@@ -17,7 +17,7 @@ WIDTH = BEFORE + INSIDE + AFTER
 #: Characters told apart: none, ASCII, any other.
 KNOWN = 129
 TAPS, FILTERS = 5, 24
-EPOCHS, BATCH = 8, 128
+BATCH = 128
 
 
 def windows(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,20 +83,23 @@ def gradients(w: dict[str, np.ndarray], codes: np.ndarray, labels: np.ndarray) -
     return {"filters": filters, "shift": flat.sum(0), "out": d @ pooled, "bias": d.sum(keepdims=True)}
 
 
-def train(codes: np.ndarray, labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.005) -> dict[str, np.ndarray]:
-    """Weights after some passes in random order (Adam)."""
-    random, w = np.random.default_rng(1), initial()
-    first, second = ({n: np.zeros_like(v) for n, v in w.items()} for _ in range(2))
-    step = 0
-    for epoch in range(epochs):
-        order = random.permutation(len(codes))
+class Trainer:
+    """Changes ``weights`` in place (Adam)."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self.weights, self.step = weights, 0
+        self.first, self.second = ({n: np.zeros_like(v) for n, v in weights.items()} for _ in range(2))
+
+    def learn(self, codes: np.ndarray, labels: np.ndarray, rate: float) -> None:
+        """One pass in random order."""
+        order = np.random.default_rng(self.step).permutation(len(codes))
         for i in range(0, len(order), BATCH):
-            step += 1
-            for n, g in gradients(w, codes[order[i:i + BATCH]], labels[order[i:i + BATCH]]).items():
-                first[n] += 0.1 * (g - first[n])
-                second[n] += 0.01 * (g * g - second[n])
-                w[n] -= np.float32(rate * (1 - epoch / epochs)) * (first[n] / (1 - 0.9 ** step)) / (np.sqrt(second[n] / (1 - 0.99 ** step)) + 1e-8)
-    return w
+            self.step += 1
+            for n, g in gradients(self.weights, codes[order[i:i + BATCH]], labels[order[i:i + BATCH]]).items():
+                self.first[n] += 0.1 * (g - self.first[n])
+                self.second[n] += 0.01 * (g * g - self.second[n])
+                spread = np.sqrt(self.second[n] / (1 - 0.99 ** self.step)) + 1e-8
+                self.weights[n] -= np.float32(rate) * (self.first[n] / (1 - 0.9 ** self.step)) / spread
 
 
 def log_odds(w: dict[str, np.ndarray], codes: np.ndarray) -> np.ndarray:
@@ -111,15 +114,18 @@ class Scale:
     shift: float = 0.0
 
     @classmethod
-    def fitted(cls, odds: np.ndarray, labels: np.ndarray) -> Scale:
-        """Platt scaling by Newton steps; labels are softened, so that perfect separation has a finite answer."""
-        n = labels.sum()
-        target = np.where(labels > 0, (n + 1) / (n + 2), 1 / (len(labels) - n + 2))
+    def fitted(cls, odds: np.ndarray, labels: np.ndarray, times: np.ndarray) -> Scale:
+        """Platt scaling by Newton steps over odds that occurred so many ``times``.
+
+        Labels are softened, so that perfect separation has a finite answer.
+        """
+        n = times[labels > 0].sum()
+        target = np.where(labels > 0, (n + 1) / (n + 2), 1 / (times.sum() - n + 2))
         x, at = np.stack([odds, np.ones_like(odds)], 1).astype(float), np.array([0.1, 0.0])
         for _ in range(50):
             p = sigmoid(x @ at)
-            curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
-            move = np.linalg.solve(curve, x.T @ (p - target))
+            curve = (x * (times * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2)
+            move = np.linalg.solve(curve, x.T @ (times * (p - target)))
             at -= move * min(1.0, 1 / max(np.abs(move).max(), 1e-9))
         return cls(*map(float, at))
 
